@@ -28,13 +28,13 @@ from ordermill.plans import reports as REP
 from ordermill.schema import MONEY_SUM
 from ordermill.session import fresh_folder
 from ordermill.sources.store import LoadStore
-from ordermill.sources.tables import Tables, read_staging, read_table, read_tables
+from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables
 
 # ---------------------------------------------------------------- cleaning
 
 
 def clean_order_refs(spark: SparkSession, folder: str) -> DataFrame:
-    return P.clean_order_refs(read_staging(spark, folder))
+    return P.clean_order_refs(read_raw_staging(spark, folder))
 
 
 def clean_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return P.split_addresses(read_staging(spark, folder))
+    return P.split_addresses(read_raw_staging(spark, folder))
 
 
 def format_order_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,11 @@ def scan_staging(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_raw_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed staging rows exactly as stored, empty text included."""
+    return spark.read.schema(STAGING).parquet(staging_path(folder))
+
+
 def staging_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/{STAGING_FILE}"
 
