@@ -23,6 +23,7 @@ from ordermill.operators import quality as Q
 from ordermill.operators import staging as S
 from ordermill.operators import suppliers as SUP
 from ordermill.plans import load as L
+from ordermill.plans import migrations as M
 from ordermill.plans import render as R
 from ordermill.plans import reports as REP
 from ordermill.schema import MONEY_SUM
@@ -346,3 +347,21 @@ def load_then_median_order(spark: SparkSession, folder: str) -> DataFrame:
 def load_then_supplier_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = publish_fresh_load(spark, folder).tables()
     return REP.supplier_order_summary(t.orders, t.suppliers)
+
+
+def migrate_into_existing(spark: SparkSession, folder: str) -> DataFrame:
+    return M.migrate_into_existing(spark, read_staging(spark, folder), read_tables(spark, folder), fresh_folder(spark, "append"))
+
+
+def migrate_rerun_appends(spark: SparkSession, folder: str) -> DataFrame:
+    return M.migrate_rerun_appends(spark, read_staging(spark, folder), fresh_folder(spark, "rerun"))
+
+
+def migrate_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    store = M.migrate_restart_after_stop(spark, read_staging(spark, folder), fresh_folder(spark, "restart"))
+    return load_summary(spark, store)
+
+
+def migrate_batches_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    store = M.migrate_batches_in_sequence(spark, read_staging(spark, folder), fresh_folder(spark, "by-file"))
+    return store.read("suppliers")

@@ -4,14 +4,16 @@ Parquet has no multi-table transaction, so each load writes its rows under a
 fresh ``load_id`` partition of every table and only then records the id in
 the ``_loads`` manifest.  Readers see exactly the recorded loads: a load that
 stopped part way leaves files nobody reads, and running it again writes a new
-attempt beside them.  One writer at a time is assumed.
+attempt beside them.  Reads keep only recorded partitions through a semi join
+on the partition column, which Spark turns into partition pruning.  One writer
+at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +46,8 @@ class LoadStore:
         self.root = root.rstrip("/")
         self.base = base.as_dict() if base is not None else {}
 
-    def _manifest(self) -> DataFrame | None:
+    def manifest(self) -> DataFrame | None:
+        """One row per recorded load (or per file of a multi-file load); None before the first."""
         try:
             return (
                 self.spark.read.schema(MANIFEST)
@@ -54,29 +57,31 @@ class LoadStore:
         except AnalysisException:
             return None
 
-    def loads(self) -> list[tuple[str, int, str | None]]:
-        """Committed loads in commit order: (load_id, sequence, tag)."""
-        manifest = self._manifest()
+    def next_sequence(self) -> int:
+        manifest = self.manifest()
         if manifest is None:
-            return []
-        rows = manifest.orderBy("sequence").collect()
-        return [(r[LOAD_ID], r["sequence"], r["tag"]) for r in rows]
+            return 1
+        last = manifest.agg(F.max("sequence")).first()[0]
+        return (last or 0) + 1
 
-    def committed_tags(self) -> set[str]:
-        return {tag for _, _, tag in self.loads() if tag is not None}
+    def has_tag(self, tag: str) -> bool:
+        manifest = self.manifest()
+        return manifest is not None and manifest.where(F.col("tag") == tag).limit(1).count() > 0
 
     def read(self, table: str) -> DataFrame:
         schema = TABLES[table]
-        ids = [load_id for load_id, _, _ in self.loads()]
-        if ids:
+        manifest = self.manifest()
+        published = None
+        if manifest is not None:
             full = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.StringType(), True)])
-            published = (
-                self.spark.read.schema(full)
-                .parquet(f"{self.root}/{table}")
-                .where(F.col(LOAD_ID).isin(ids))
-                .drop(LOAD_ID)
-            )
-        else:
+            try:
+                rows = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
+            except AnalysisException:
+                rows = None
+            if rows is not None:
+                committed = F.broadcast(manifest.select(LOAD_ID).distinct())
+                published = rows.join(committed, LOAD_ID, "left_semi").select(*schema.fieldNames())
+        if published is None:
             published = self.spark.createDataFrame([], schema)
         if table in self.base:
             return self.base[table].select(*schema.fieldNames()).unionByName(published)
@@ -89,36 +94,31 @@ class LoadStore:
         self,
         outputs: Mapping[str, DataFrame],
         tag: str | None = None,
+        tags: DataFrame | None = None,
         on_written: Callable[[str], None] | None = None,
     ) -> str:
-        """Write every output under one new load id, then record it."""
+        """Write every output under one new load id, then record it.
+
+        ``tags`` optionally records the load as several consecutive loads, one
+        per row of a frame with columns ``tag`` and ``position`` (1, 2, ...),
+        for example one per landing file; the frame is written by Spark, not
+        collected.
+        """
         load_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         for table, df in outputs.items():
             df.select(*TABLES[table].fieldNames()).write.parquet(f"{self.root}/{table}/{LOAD_ID}={load_id}")
             if on_written is not None:
                 on_written(table)
-        self._record([load_id], [tag])
-        return load_id
-
-    def publish_partitioned(
-        self,
-        outputs: Mapping[str, DataFrame],
-        load_ids: Sequence[str],
-        tags: Sequence[str | None] | None = None,
-    ) -> None:
-        """Write outputs whose rows carry their own ``load_id``, then record those loads in order."""
-        for table, df in outputs.items():
-            (
-                df.select(*TABLES[table].fieldNames(), LOAD_ID)
-                .write.mode("append")
-                .partitionBy(LOAD_ID)
-                .parquet(f"{self.root}/{table}")
-            )
-        self._record(list(load_ids), list(tags) if tags is not None else [None] * len(load_ids))
-
-    def _record(self, load_ids: list[str], tags: list[str | None]) -> None:
-        start = len(self.loads()) + 1
+        start = self.next_sequence()
         now = dt.datetime.now(dt.UTC).isoformat()
-        rows = [(load_id, start + i, tag, now) for i, (load_id, tag) in enumerate(zip(load_ids, tags))]
-        commit = uuid.uuid4().hex
-        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.json(f"{self.root}/_loads/{commit}")
+        if tags is None:
+            record = self.spark.createDataFrame([(load_id, start, tag, now)], MANIFEST)
+        else:
+            record = tags.select(
+                F.lit(load_id).alias(LOAD_ID),
+                (F.lit(start - 1) + F.col("position")).cast("long").alias("sequence"),
+                F.col("tag").cast("string").alias("tag"),
+                F.lit(now).alias("committed_at"),
+            )
+        record.coalesce(1).write.json(f"{self.root}/_loads/{uuid.uuid4().hex}")
+        return load_id
