@@ -29,7 +29,8 @@ from ordermill.plans import reports as REP
 from ordermill.schema import MONEY_SUM
 from ordermill.session import fresh_folder
 from ordermill.sources.store import LoadStore
-from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables
+from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables, stream_path
+from ordermill.streaming import jobs as STREAM
 
 # ---------------------------------------------------------------- cleaning
 
@@ -365,3 +366,53 @@ def migrate_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_batches_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
     store = M.migrate_batches_in_sequence(spark, read_staging(spark, folder), fresh_folder(spark, "by-file"))
     return store.read("suppliers")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_load_staging(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-load")
+    store = LoadStore(spark, f"{root}/tables")
+    STREAM.stream_load(spark, stream_path(folder), store, f"{root}/_checkpoint")
+    return STREAM.loaded_rows(store)
+
+
+def stream_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the streaming load inside its batch after the orders are written, then restart it."""
+    from pyspark.errors import StreamingQueryException
+
+    root = fresh_folder(spark, "stream-restart")
+    store = LoadStore(spark, f"{root}/tables")
+
+    def stop(table: str) -> None:
+        if table == "orders":
+            raise M.LoadStopped("stopped inside the batch")
+
+    try:
+        STREAM.stream_load(spark, stream_path(folder), store, f"{root}/_checkpoint", on_written=stop)
+    except (StreamingQueryException, M.LoadStopped):
+        pass
+    STREAM.stream_load(spark, stream_path(folder), store, f"{root}/_checkpoint")
+    return STREAM.loaded_rows(store)
+
+
+def stream_conversion_errors(spark: SparkSession, folder: str) -> DataFrame:
+    root = fresh_folder(spark, "stream-errors")
+    return STREAM.stream_conversion_errors(spark, stream_path(folder), f"{root}/errors", f"{root}/_checkpoint")
+
+
+def stream_supplier_month_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return STREAM.stream_supplier_month_totals(
+        spark, stream_path(folder, "orders"), read_table(spark, folder, "suppliers"), fresh_folder(spark, "stream-months")
+    )
+
+
+def stream_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return STREAM.stream_order_summary(
+        spark,
+        stream_path(folder, "invoices"),
+        read_table(spark, folder, "orders"),
+        read_table(spark, folder, "suppliers"),
+        fresh_folder(spark, "stream-summary"),
+    )

@@ -47,6 +47,7 @@ class LoadOutput:
     rejects: DataFrame
     errors: DataFrame
     new_suppliers: DataFrame
+    order_rows: DataFrame
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -56,6 +57,7 @@ class LoadOutput:
             "invoices": self.invoices,
             "rejects": self.rejects,
             "errors": self.errors,
+            "order_rows": self.order_rows,
         }
 
 
@@ -170,6 +172,7 @@ def migrate(
         rejects=conform_table(rejects, "rejects"),
         errors=conform_table(errors, "errors"),
         new_suppliers=conform_table(new_suppliers, "suppliers"),
+        order_rows=conform_table(keyed, "order_rows"),
     )
 
 

@@ -104,6 +104,11 @@ CONVERSION_ERRORS = T.StructType(
     ]
 )
 
+# Which staging row each loaded order came from.
+ORDER_ROWS = T.StructType(
+    [T.StructField("order_id", T.LongType(), False), T.StructField("row_id", T.LongType(), False)]
+)
+
 TABLES = {
     "suppliers": SUPPLIERS,
     "orders": ORDERS,
@@ -111,6 +116,7 @@ TABLES = {
     "invoices": INVOICES,
     "rejects": REJECTS,
     "errors": CONVERSION_ERRORS,
+    "order_rows": ORDER_ROWS,
 }
 
 # The four linked tables and the key that numbers each of them.

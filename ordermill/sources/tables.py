@@ -71,6 +71,17 @@ def staging_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/{STAGING_FILE}"
 
 
+def stream_path(folder: str, table: str | None = None) -> str:
+    """A path pattern a file stream reads: exactly one table file of a data folder.
+
+    File streams list a directory or a glob; ``[.]`` matches the literal dot,
+    so the pattern names that single file.
+    """
+    name = STAGING_FILE if table is None else TABLE_FILES[table]
+    stem, _, ext = name.rpartition(".")
+    return f"{folder.rstrip('/')}/{stem}[.]{ext}"
+
+
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
     return scan_staging(spark, staging_path(folder))
 

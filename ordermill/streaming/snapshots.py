@@ -1,0 +1,63 @@
+"""A keyed table kept current from a stream of updated rows.
+
+Each micro-batch brings the latest rows of the keys it touched (a streaming
+aggregation in update mode emits exactly those).  The new version is the
+previous one without those keys plus the new rows, written under a fresh
+folder and then recorded; readers take the last recorded version, so a batch
+that stops half way is never seen and a replayed batch is applied once.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSIONS = T.StructType(
+    [T.StructField("epoch", T.LongType(), False), T.StructField("path", T.StringType(), False)]
+)
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+
+    def _versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(VERSIONS).option("recursiveFileLookup", "true").json(f"{self.root}/_versions")
+        except AnalysisException:
+            return None
+
+    def _latest(self) -> tuple[int, str] | None:
+        versions = self._versions()
+        if versions is None:
+            return None
+        row = versions.orderBy(F.col("epoch").desc()).limit(1).collect()
+        return (row[0]["epoch"], row[0]["path"]) if row else None
+
+    def read(self) -> DataFrame:
+        latest = self._latest()
+        if latest is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(latest[1])
+
+    def merge(self, updates: DataFrame, epoch: int) -> None:
+        """Replace the rows of the updated keys; a batch already applied is skipped."""
+        latest = self._latest()
+        if latest is not None and latest[0] >= epoch:
+            return
+        previous = self.read()
+        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        same_key = [previous[k].eqNullSafe(changed[f"_new_{k}"]) for k in self.keys]
+        kept = previous.join(changed, same_key, "left_anti")
+        path = f"{self.root}/v-{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        kept.unionByName(updates.select(*self.schema.fieldNames())).write.parquet(path)
+        record = self.spark.createDataFrame([(epoch, path)], VERSIONS)
+        record.coalesce(1).write.json(f"{self.root}/_versions/{uuid.uuid4().hex}")
