@@ -32,12 +32,10 @@ AMOUNT_MALFORMED_SQL = (
     "coalesce(regexp_like(regexp_replace({x}, '[^0-9.]', ''), '^[.]$|[.][0-9]*[.]'), false)"
 )
 
-# A well-formed kept amount read exactly as DECIMAL(28,6); the cast rounds half
-# away from zero and gives NULL on overflow.
-AMOUNT_SQL = (
-    "CASE WHEN regexp_like(regexp_replace({x}, '[^0-9.]', ''), '^([0-9]+[.]?[0-9]*|[.][0-9]+)$')"
-    " THEN try_cast(regexp_replace({x}, '[^0-9.]', '') AS DECIMAL(28,6)) END"
-)
+# The kept amount read exactly as DECIMAL(28,6).  The cast itself refuses kept
+# text that is empty, a lone dot or has two dots, rounds half away from zero
+# and gives NULL on overflow.
+AMOUNT_SQL = "try_cast(regexp_replace({x}, '[^0-9.]', '') AS DECIMAL(28,6))"
 
 # English month names and their three-letter abbreviations, lower case.
 MONTH_NUMBERS_SQL = (
@@ -47,40 +45,29 @@ MONTH_NUMBERS_SQL = (
     " 'july', 7, 'august', 8, 'september', 9, 'october', 10, 'november', 11, 'december', 12)"
 )
 
-# The three accepted date shapes after trimming spaces.  A field separator is
-# one of '-', '/', '.' or a single space; day and month have one or two digits
-# and the year exactly four.
-DAY_MONTH_YEAR = "^([0-9]{1,2})[-/. ]([0-9]{1,2})[-/. ]([0-9]{4})$"
-DAY_MONTHNAME_YEAR = "^([0-9]{1,2})[-/. ]([A-Za-z]+)[-/. ]([0-9]{4})$"
-YEAR_MONTH_DAY = "^([0-9]{4})[-/. ]([0-9]{1,2})[-/. ]([0-9]{1,2})$"
-
+# Field separators of a date: '-', '/', '.' or a single space, all read as '-'.
+_DASHED = "translate(trim({x}), '/. ', '---')"
 
-def _iso(year: str, month: str, day: str) -> str:
-    return (
-        f"try_to_date(concat({year}, '-', lpad({month}, 2, '0'), '-', lpad({day}, 2, '0')),"
-        " 'yyyy-MM-dd')"
-    )
+# The accepted shapes once separators are dashes: day-month-year with a
+# numeric or named month, or year-month-day.  Day and month have one or two
+# digits and the year exactly four.
+DATE_SHAPE = "^([0-9]{1,2}-([0-9]{1,2}|[A-Za-z]+)-[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})$"
 
 
-def _group(pattern: str, n: int) -> str:
-    return f"regexp_extract(trim({{x}}), '{pattern}', {n})"
+def _part(n: int) -> str:
+    return f"split_part({_DASHED}, '-', {n})"
 
 
-# Day before month; the forms are tried in order and an impossible calendar
-# date (31-02-2024) gives NULL because the strict parser rejects it.
+# Day before month.  Year-first text is already year-month-day; otherwise the
+# parts are reordered and a month name becomes its number.  The strict parser
+# rejects impossible calendar dates (31-02-2024).  Only one regular expression
+# runs per value; the rest is plain string work.
 PARSE_DATE_SQL = (
-    "CASE"
-    f" WHEN regexp_like(trim({{x}}), '{DAY_MONTH_YEAR}') THEN "
-    + _iso(_group(DAY_MONTH_YEAR, 3), _group(DAY_MONTH_YEAR, 2), _group(DAY_MONTH_YEAR, 1))
-    + f" WHEN regexp_like(trim({{x}}), '{DAY_MONTHNAME_YEAR}') THEN "
-    + _iso(
-        _group(DAY_MONTHNAME_YEAR, 3),
-        f"CAST(try_element_at({MONTH_NUMBERS_SQL}, lower({_group(DAY_MONTHNAME_YEAR, 2)})) AS STRING)",
-        _group(DAY_MONTHNAME_YEAR, 1),
-    )
-    + f" WHEN regexp_like(trim({{x}}), '{YEAR_MONTH_DAY}') THEN "
-    + _iso(_group(YEAR_MONTH_DAY, 1), _group(YEAR_MONTH_DAY, 2), _group(YEAR_MONTH_DAY, 3))
-    + " END"
+    f"CASE WHEN regexp_like({_DASHED}, '{DATE_SHAPE}') THEN try_to_date("
+    f"CASE WHEN length({_part(1)}) = 4 THEN {_DASHED}"
+    f" ELSE concat({_part(3)}, '-',"
+    f" coalesce(CAST(try_element_at({MONTH_NUMBERS_SQL}, lower({_part(2)})) AS STRING), {_part(2)}),"
+    f" '-', {_part(1)}) END, 'yyyy-M-d') END"
 )
 
 # Street address: only when the text starts with three non-empty comma parts;

@@ -5,10 +5,10 @@ A global ``row_number()`` funnels every row through one task, and
 partitionings.  Here rows are range-partitioned on the ordering key (Spark
 samples the key, so buckets stay balanced whatever the gaps in it), sorted
 inside each bucket and given their position within it.  After the frame is
-checkpointed, a per-bucket row count (one row per bucket) becomes a running
-offset that is broadcast back.  The ids depend only on the ordering key, never
-on how Spark happened to split the input, and a lost executor recomputes its
-bucket from the checkpoint.
+written to the shared work folder, a per-bucket row count (one row per
+bucket) becomes a running offset that is broadcast back.  The ids depend only
+on the ordering key, never on how Spark happened to split the input, and a
+lost executor re-reads its bucket from the written files.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import shuffle_partitions, work_root
+from ordermill.session import materialize, shuffle_partitions
 
 _BUCKET = "_id_bucket"
 _POSITION = "_id_position"
@@ -35,12 +35,10 @@ def dense_ids(
     """Add ``id_col`` = start, start + 1, ... following ``order_by``.
 
     ``order_by`` must order the rows totally (a unique key, or keys that end
-    in one); otherwise ties are broken arbitrarily.  The result is
-    checkpointed, so later actions on it never renumber.
+    in one); otherwise ties are broken arbitrarily.  The numbered frame is
+    written once to the work root, so later actions on it never renumber.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    n = buckets or shuffle_partitions(spark)
+    n = buckets or shuffle_partitions(df.sparkSession)
     keys = [F.col(k) if isinstance(k, str) else k for k in order_by]
     ranged = (
         df.repartitionByRange(n, *keys)
@@ -50,8 +48,8 @@ def dense_ids(
             _POSITION,
             F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33),
         )
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "ids")
     sizes = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         _BUCKET,

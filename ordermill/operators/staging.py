@@ -129,7 +129,22 @@ def _failure(column: str, what: str, condition: Column) -> Column:
 
 
 def failures(staging: DataFrame) -> Column:
-    """Array of (column_name, raw_value, message) for each failed conversion of a row."""
+    """Array of (column_name, raw_value, message) for each failed conversion of a row.
+
+    Dates already parsed by :func:`prepare` (``order_day``, ``invoice_day``)
+    are reused rather than parsed again.
+    """
+    cols = set(staging.columns)
+    order_bad = (
+        F.coalesce(F.col("order_date").isNotNull() & F.col("order_day").isNull(), F.lit(False))
+        if "order_day" in cols
+        else C.date_unparsable("order_date")
+    )
+    invoice_bad = (
+        F.coalesce(F.col("invoice_date").isNotNull() & F.col("invoice_day").isNull(), F.lit(False))
+        if "invoice_day" in cols
+        else C.date_unparsable("invoice_date")
+    )
     names_invoice = F.coalesce(F.col("invoice_reference").isNotNull() & (F.col("invoice_reference") != ""), F.lit(False))
     return F.array_compact(
         F.array(
@@ -137,8 +152,8 @@ def failures(staging: DataFrame) -> Column:
             _failure("order_total_amount", "Order Total Amount", C.amount_malformed("order_total_amount")),
             _failure("order_line_amount", "Order Line Amount", C.amount_malformed("order_line_amount")),
             _failure("invoice_amount", "Invoice Amount", C.amount_malformed("invoice_amount")),
-            _failure("order_date", "Date Format", C.date_unparsable("order_date")),
-            _failure("invoice_date", "Date Format", names_invoice & C.date_unparsable("invoice_date")),
+            _failure("order_date", "Date Format", order_bad),
+            _failure("invoice_date", "Date Format", names_invoice & invoice_bad),
         )
     )
 

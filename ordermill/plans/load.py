@@ -2,7 +2,9 @@
 
 Plan of one load:
 
-1. ``prepare`` cleans every value and lists the rules each row breaks (narrow).
+1. ``prepare`` cleans every value and lists the rules each row breaks (narrow),
+   and the result is written once to the work root; every later step reads
+   only the columns it needs from it.
 2. Rejected rows are set aside; conversion errors are listed for all rows.
 3. Suppliers: one row per exact name from its first accepted row (a
    partial-aggregating ``groupBy``), known names reused, new ones numbered
@@ -29,6 +31,7 @@ from ordermill.operators import suppliers as SUP
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import dense_ids, max_key
 from ordermill.schema import conform_table
+from ordermill.session import materialize, spread
 from ordermill.sources.tables import Tables
 
 ROW_ORDER = ("row_id",)
@@ -138,13 +141,13 @@ def migrate(
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
-    prepared = S.prepare(staging)
+    prepared = materialize(S.prepare(spread(staging)), "prepared-staging")
     rejects = S.staging_rejects(prepared)
     if on_invalid == "fail":
         bad = rejects.select("row_id").limit(1).collect()
         if bad:
             raise RejectedRowsError(f"staging row {bad[0]['row_id']} is invalid; nothing was loaded")
-    errors = S.conversion_errors(staging)
+    errors = S.conversion_errors(prepared)
     accepted = S.accepted(prepared)
     cands = SUP.candidates(accepted, order_by)
 

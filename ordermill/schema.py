@@ -92,7 +92,7 @@ INVOICES = T.StructType(
 )
 
 REJECTS = T.StructType(
-    [T.StructField("row_id", T.LongType(), False), T.StructField("reasons", T.ArrayType(T.StringType(), False), False)]
+    [T.StructField("row_id", T.LongType(), False), T.StructField("reasons", T.ArrayType(T.StringType(), True), False)]
 )
 
 CONVERSION_ERRORS = T.StructType(

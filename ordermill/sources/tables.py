@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.cleaning import blank_as_null
+from ordermill.session import spread
 from ordermill.schema import INVOICES, ORDER_ITEMS, ORDERS, STAGING, STAGING_TEXT_COLUMNS, SUPPLIERS
 
 # File names of the tables inside a data folder.
@@ -55,8 +56,12 @@ def blanks_as_nulls(df: DataFrame) -> DataFrame:
 
 
 def scan_staging(spark: SparkSession, path: str) -> DataFrame:
-    """The landed staging rows with their declared schema, empty text as NULL."""
-    raw = spark.read.schema(STAGING).parquet(path)
+    """The landed staging rows with their declared schema, empty text as NULL.
+
+    Input that arrives in fewer splits than there are cores is spread first,
+    so the row-wise cleaning that follows never runs in a single task.
+    """
+    raw = spread(spark.read.schema(STAGING).parquet(path))
     return raw.select(
         "row_id", "received_at", *[blank_as_null(c).alias(c) for c in STAGING_TEXT_COLUMNS]
     )
