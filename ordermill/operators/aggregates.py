@@ -2,7 +2,8 @@
 
 Invoices are first reduced per (order, invoice reference) so that an order
 with very many invoices becomes a handful of rows before any join, and orders
-are reduced per (supplier, month) before suppliers are attached.  Each
+are reduced per (supplier, month) before suppliers are attached.  Order-level
+rows reach suppliers through ``lookup``, which spreads a hot supplier.  Each
 ``groupBy`` aggregates partially on the map side, so hot keys never reach one
 task whole.
 """
@@ -44,16 +45,10 @@ def summary_groups(orders: DataFrame, suppliers: DataFrame, invoice_sums: DataFr
     """
     o = orders.select("order_id", "supplier_id", "order_ref", "order_date", "order_total_amount", "order_status")
     s = suppliers.select("supplier_id", "town", "supplier_name")
-    with_invoices = o.join(invoice_sums, "order_id", "left")
-    pre = with_invoices.groupBy(
-        "supplier_id", "order_ref", "order_date", "order_total_amount", "order_status", "invoice_reference"
-    ).agg(
-        F.sum("invoice_total").alias("invoice_total"),
-        F.sum("pending").alias("pending"),
-        F.sum(F.coalesce(F.col("unstated"), F.lit(1))).alias("unstated"),
-        F.min("order_id").alias("_salt_key"),
+    with_invoices = o.join(invoice_sums, "order_id", "left").withColumn(
+        "unstated", F.coalesce(F.col("unstated"), F.lit(1))
     )
-    attached = lookup(pre, s, "supplier_id", salt_by="_salt_key").drop("_salt_key")
+    attached = lookup(with_invoices, s, "supplier_id", salt_by="order_id")
     return attached.groupBy(*SUMMARY_KEYS).agg(
         F.sum("invoice_total").cast(MONEY_SUM).alias("invoice_total"),
         F.sum("pending").alias("pending"),
