@@ -83,6 +83,13 @@ def month_labels(orders: DataFrame) -> DataFrame:
     )
 
 
+def fill_placeholders(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """Replace NULL in the named columns by fixed text, as the reports print them."""
+    return df.select(
+        *[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c) for c in df.columns]
+    )
+
+
 def sql_conversions(staging_view: str) -> str:
     """SQL applying the registered helper functions to every row of a staging view."""
     return (

@@ -141,3 +141,45 @@ def check_keys(tables: Tables) -> DataFrame:
     for frame in problems[1:]:
         result = result.unionByName(frame)
     return result.select("table_name", "column_name", "problem", "key_value", F.col("rows").cast("long").alias("rows"))
+
+
+# Days after the order date from which a landed row counts as late.
+LATE_AFTER_DAYS = 30
+
+
+def late_staging_rows(staging: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per landing file: rows with a readable order date, and those received ``days`` or more after it."""
+    dated = staging.select(
+        "source_file",
+        F.datediff(F.to_date("received_at"), C.parse_date("order_date")).alias("delay_days"),
+    ).where(F.col("delay_days").isNotNull())
+    return dated.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("dated_rows"),
+        F.count_if(F.col("delay_days") >= days).alias("late_rows"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+
+
+def invoice_status_variants(staging: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Invoice status spellings that differ from a canonical status only by case or spaces.
+
+    The follow-up rule matches ``Pending`` exactly, so ``pending`` or
+    `` Pending `` leave an invoice unflagged; this lists each such spelling
+    with where it was seen and how often.
+    """
+    def variants(df: DataFrame, source: str) -> DataFrame:
+        return (
+            df.where(F.col("invoice_status").isNotNull())
+            .groupBy("invoice_status")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(source).alias("source"), "invoice_status", "rows")
+        )
+
+    found = variants(staging, "po_staging").unionByName(variants(invoices, "po_invoices"))
+    canonical = F.initcap(F.trim(F.lower(F.col("invoice_status"))))
+    return found.select(
+        "source",
+        "invoice_status",
+        canonical.alias("canonical_status"),
+        F.col("rows").cast("long").alias("rows"),
+    ).where(F.col("invoice_status") != F.col("canonical_status"))

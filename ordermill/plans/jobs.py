@@ -113,6 +113,14 @@ def order_ref_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return Q.order_ref_collisions(read_staging(spark, folder))
 
 
+def late_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.late_staging_rows(read_staging(spark, folder))
+
+
+def invoice_status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.invoice_status_variants(read_staging(spark, folder), read_table(spark, folder, "invoices"))
+
+
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_keys(read_tables(spark, folder))
 

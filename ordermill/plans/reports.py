@@ -18,6 +18,7 @@ from ordermill.functions import cleaning as C
 from ordermill.functions import formatting as FMT
 from ordermill.operators import aggregates as AGG
 from ordermill.operators import median as MED
+from ordermill.operators import projections as P
 from ordermill.operators.joins import DEFAULT_PERIOD, orders_in_period
 
 NO_INVOICES = "No Invoices"
@@ -86,16 +87,17 @@ def supplier_summary_rows(
 
 
 def format_supplier_summary(rows: DataFrame, fixed_width: bool = False, keep: Sequence[str] = ()) -> DataFrame:
-    return rows.select(
+    shown = rows.select(
         *keep,
         (FMT.month_label_fixed if fixed_width else FMT.month_label)("order_month").alias("order_month"),
         "supplier_name",
         "contact_name",
-        F.coalesce(C.phone_3_4("contact_number"), F.lit(NOT_AVAILABLE)).alias("contact_no_1"),
-        F.coalesce(C.phone_4_4("contact_number"), F.lit(NOT_AVAILABLE)).alias("contact_no_2"),
+        C.phone_3_4("contact_number").alias("contact_no_1"),
+        C.phone_4_4("contact_number").alias("contact_no_2"),
         "total_orders",
         (FMT.amount_fixed if fixed_width else FMT.amount_text)("order_total").alias("order_total_amount"),
     )
+    return P.fill_placeholders(shown, {"contact_no_1": NOT_AVAILABLE, "contact_no_2": NOT_AVAILABLE})
 
 
 def supplier_order_summary(
@@ -141,11 +143,12 @@ def median_order_details(spark: SparkSession, orders: DataFrame, suppliers: Data
     row = row.join(F.broadcast(supplier.withColumn("_one", F.lit(1))), "_one", "left").join(
         F.broadcast(refs.withColumn("_one", F.lit(1))), "_one", "left"
     )
-    return row.select(
+    shown = row.select(
         C.order_reference("order_ref").alias("order_reference"),
         FMT.date_text("order_date", FMT.DAY_MON_YEAR).alias("order_date"),
         C.title_case("supplier_name").alias("supplier_name"),
         FMT.amount_text("order_total_amount").alias("order_total_amount"),
         "order_status",
-        F.coalesce(F.col("refs"), F.lit(NO_INVOICES)).alias("invoice_references"),
+        F.col("refs").alias("invoice_references"),
     )
+    return P.fill_placeholders(shown, {"invoice_references": NO_INVOICES})
