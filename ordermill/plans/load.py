@@ -20,7 +20,7 @@ references, and running it again appends the orders once more.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ from ordermill.operators import staging as S
 from ordermill.operators import suppliers as SUP
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import dense_ids, max_key
-from ordermill.schema import conform_table
+from ordermill.schema import PRIMARY_KEYS, conform_table
 from ordermill.session import materialize, spread
 from ordermill.sources.tables import Tables
 
@@ -130,6 +130,7 @@ def migrate(
     existing: Tables | None = None,
     on_invalid: str = "quarantine",
     order_by: Sequence[str] = ROW_ORDER,
+    max_ids: Mapping[str, int] | None = None,
 ) -> LoadOutput:
     """The whole load of a staging frame (empty text already NULL).
 
@@ -138,6 +139,9 @@ def migrate(
     :class:`RejectedRowsError` naming an invalid row before anything is
     computed further; ``'quarantine'`` sets such rows aside.  ``order_by`` is
     the arrival order that numbers suppliers, orders, items and invoices.
+    ``max_ids`` gives the largest existing key of each linked table when it is
+    known (a load store records them); otherwise the existing tables are
+    scanned for it.
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
@@ -154,11 +158,15 @@ def migrate(
     if existing is not None:
         SUP.ensure_unique_names(cands, existing.suppliers)
         known = SUP.held_names(existing.suppliers).select("supplier_name", "supplier_id")
-        new_suppliers = SUP.merge_suppliers(cands, existing.suppliers, order_by)
+        tops = dict(max_ids) if max_ids is not None else {
+            t: max_key(getattr(existing, t), k) for t, k in PRIMARY_KEYS.items()
+        }
+        unknown = cands.join(existing.suppliers.select("supplier_name"), "supplier_name", "left_anti")
+        new_suppliers = SUP.number_suppliers(unknown, order_by, tops.get("suppliers", 0) + 1)
         names = new_suppliers.select("supplier_name", "supplier_id").unionByName(
             known.join(cands.select("supplier_name"), "supplier_name", "left_semi")
         )
-        starts = {t: max_key(getattr(existing, t), k) + 1 for t, k in (("orders", "order_id"), ("order_items", "item_id"), ("invoices", "invoice_id"))}
+        starts = {t: tops.get(t, 0) + 1 for t in ("orders", "order_items", "invoices")}
         all_suppliers = existing.suppliers.unionByName(new_suppliers)
     else:
         new_suppliers = SUP.number_suppliers(cands, order_by)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.schema import TABLES
+from ordermill.schema import PRIMARY_KEYS, TABLES
 from ordermill.sources.tables import Tables
 
 LOAD_ID = "load_id"
@@ -30,6 +30,7 @@ MANIFEST = T.StructType(
         T.StructField("sequence", T.LongType(), False),
         T.StructField("tag", T.StringType(), True),
         T.StructField("committed_at", T.StringType(), False),
+        T.StructField("max_ids", T.MapType(T.StringType(), T.LongType()), True),
     ]
 )
 
@@ -45,6 +46,7 @@ class LoadStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base.as_dict() if base is not None else {}
+        self._base_max: dict[str, int] = {}
 
     def manifest(self) -> DataFrame | None:
         """One row per recorded load (or per file of a multi-file load); None before the first."""
@@ -64,6 +66,30 @@ class LoadStore:
         last = manifest.agg(F.max("sequence")).first()[0]
         return (last or 0) + 1
 
+    def max_id(self, table: str) -> int:
+        """Largest key of a linked table over the base and every recorded load.
+
+        Loads record their largest keys in the manifest, so this reads a few
+        manifest rows instead of scanning the table; only the base tables are
+        scanned, once per store.
+        """
+        best = 0
+        if table in self.base:
+            if table not in self._base_max:
+                top = self.base[table].agg(F.max(PRIMARY_KEYS[table])).first()[0]
+                self._base_max[table] = int(top) if top is not None else 0
+            best = self._base_max[table]
+        manifest = self.manifest()
+        if manifest is not None:
+            top = manifest.agg(F.max(F.col("max_ids")[table])).first()[0]
+            if top is not None:
+                best = max(best, int(top))
+        return best
+
+    def is_empty(self) -> bool:
+        """True before anything is published and without base tables."""
+        return not self.base and self.manifest() is None
+
     def has_tag(self, tag: str) -> bool:
         manifest = self.manifest()
         return manifest is not None and manifest.where(F.col("tag") == tag).limit(1).count() > 0
@@ -105,20 +131,29 @@ class LoadStore:
         collected.
         """
         load_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        max_ids: dict[str, int] = {}
         for table, df in outputs.items():
-            df.select(*TABLES[table].fieldNames()).write.parquet(f"{self.root}/{table}/{LOAD_ID}={load_id}")
+            path = f"{self.root}/{table}/{LOAD_ID}={load_id}"
+            df.select(*TABLES[table].fieldNames()).write.parquet(path)
+            if table in PRIMARY_KEYS:
+                written = self.spark.read.schema(TABLES[table]).parquet(path)
+                top = written.agg(F.max(PRIMARY_KEYS[table])).first()[0]
+                if top is not None:
+                    max_ids[table] = int(top)
             if on_written is not None:
                 on_written(table)
         start = self.next_sequence()
         now = dt.datetime.now(dt.UTC).isoformat()
+        ids = F.create_map(*[x for t, v in max_ids.items() for x in (F.lit(t), F.lit(v).cast("long"))]) if max_ids else F.lit(None).cast("map<string,bigint>")
         if tags is None:
-            record = self.spark.createDataFrame([(load_id, start, tag, now)], MANIFEST)
+            record = self.spark.createDataFrame([(load_id, start, tag, now, None)], MANIFEST).withColumn("max_ids", ids)
         else:
             record = tags.select(
                 F.lit(load_id).alias(LOAD_ID),
                 (F.lit(start - 1) + F.col("position")).cast("long").alias("sequence"),
                 F.col("tag").cast("string").alias("tag"),
                 F.lit(now).alias("committed_at"),
+                ids.alias("max_ids"),
             )
         record.coalesce(1).write.json(f"{self.root}/_loads/{uuid.uuid4().hex}")
         return load_id

@@ -26,7 +26,7 @@ from ordermill.operators import staging as S
 from ordermill.operators.joins import lookup
 from ordermill.plans import load as L
 from ordermill.plans import reports as REP
-from ordermill.schema import INVOICES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_COLUMNS
+from ordermill.schema import INVOICES, LINKED_TABLES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_COLUMNS
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import blank_as_null
 from ordermill.streaming.snapshots import SnapshotTable
@@ -50,9 +50,11 @@ def load_batch(store: LoadStore, on_written: Callable[[str], None] | None = None
         tag = EPOCH_TAG.format(epoch)
         if store.has_tag(tag):
             return
-        current = store.tables()
-        has_rows = current.suppliers.limit(1).count() > 0 or current.orders.limit(1).count() > 0
-        output = L.migrate(batch, existing=current if has_rows else None)
+        if store.is_empty():
+            output = L.migrate(batch)
+        else:
+            max_ids = {t: store.max_id(t) for t in LINKED_TABLES}
+            output = L.migrate(batch, existing=store.tables(), max_ids=max_ids)
         store.publish(output.as_dict(), tag=tag, on_written=on_written)
 
     return apply
