@@ -9,7 +9,8 @@
   Parquet sink, whose commit log gives exactly-once output.
 * ``stream_supplier_month_totals`` and ``stream_order_summary``: streaming
   aggregations (no watermark, since an old month or order may still receive
-  rows) whose changed groups are merged into snapshot tables.
+  rows) whose changed groups are merged into snapshot tables, rewriting only
+  the months or order-id ranges a batch touched.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from ordermill.sources.tables import blank_as_null
 from ordermill.streaming.snapshots import SnapshotTable
 
 EPOCH_TAG = "epoch-{:012d}"
+# Order ids per part of the streamed invoice groups: invoices mostly arrive for
+# recent orders, so a batch rewrites few parts.
+ORDER_ID_RANGE = 100_000
 
 
 def read_staging_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -133,7 +137,10 @@ def stream_supplier_month_totals(
     per_supplier = orders.groupBy("supplier_id", month_start("order_date").alias("order_month")).agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("order_total_amount").cast(MONEY_SUM).alias("order_total")
     )
-    table = SnapshotTable(spark, f"{root}/supplier_months", MONTH_STATE, ["supplier_id", "order_month"])
+    table = SnapshotTable(
+        spark, f"{root}/supplier_months", MONTH_STATE, ["supplier_id", "order_month"],
+        part_of=F.date_format("order_month", "yyyy-MM"),
+    )
     query = (
         per_supplier.writeStream.outputMode("update")
         .foreachBatch(lambda batch, epoch: table.merge(batch, epoch))
@@ -176,7 +183,10 @@ def stream_order_summary(
     """
     invoices = spark.readStream.schema(INVOICES).parquet(invoices_source)
     groups = AGG.invoice_groups(invoices)
-    table = SnapshotTable(spark, f"{root}/invoice_groups", INVOICE_STATE, ["order_id", "invoice_reference"])
+    table = SnapshotTable(
+        spark, f"{root}/invoice_groups", INVOICE_STATE, ["order_id", "invoice_reference"],
+        part_of=F.floor(F.col("order_id") / F.lit(ORDER_ID_RANGE)),
+    )
     query = (
         groups.writeStream.outputMode("update")
         .foreachBatch(lambda batch, epoch: table.merge(batch, epoch))

@@ -1,10 +1,13 @@
 """A keyed table kept current from a stream of updated rows.
 
 Each micro-batch brings the latest rows of the keys it touched (a streaming
-aggregation in update mode emits exactly those).  The new version is the
-previous one without those keys plus the new rows, written under a fresh
-folder and then recorded; readers take the last recorded version, so a batch
-that stops half way is never seen and a replayed batch is applied once.
+aggregation in update mode emits exactly those).  The table is split into
+parts by a column chosen so that one batch touches few parts (the month of an
+order, a range of order ids).  A batch rewrites only the parts it touches:
+their old rows without the updated keys, plus the new rows.  The list of
+current part folders is then recorded as a new version; readers take the last
+recorded version, so a batch that stops half way is never seen and a replayed
+batch is applied once.
 """
 
 from __future__ import annotations
@@ -13,21 +16,34 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PART = "_part"
 VERSIONS = T.StructType(
-    [T.StructField("epoch", T.LongType(), False), T.StructField("path", T.StringType(), False)]
+    [
+        T.StructField("epoch", T.LongType(), False),
+        T.StructField("part", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
+    ]
 )
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        keys: Sequence[str],
+        part_of: Column,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
+        self.part_of = F.coalesce(part_of.cast("string"), F.lit("none"))
 
     def _versions(self) -> DataFrame | None:
         try:
@@ -35,29 +51,50 @@ class SnapshotTable:
         except AnalysisException:
             return None
 
-    def _latest(self) -> tuple[int, str] | None:
+    def _latest_epoch(self) -> int | None:
         versions = self._versions()
         if versions is None:
             return None
-        row = versions.orderBy(F.col("epoch").desc()).limit(1).collect()
-        return (row[0]["epoch"], row[0]["path"]) if row else None
+        return versions.agg(F.max("epoch")).first()[0]
 
-    def read(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
+    def _current_parts(self) -> DataFrame | None:
+        """(part, path) of the latest version; one row per part, so bounded by the part count."""
+        versions = self._versions()
+        if versions is None:
+            return None
+        latest = versions.agg(F.max("epoch").alias("epoch"))
+        return versions.join(latest, "epoch").select("part", "path")
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest[1])
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        parts = self._current_parts()
+        paths = [] if parts is None else [r["path"] for r in parts.collect()]
+        return self._read_paths(paths)
 
     def merge(self, updates: DataFrame, epoch: int) -> None:
         """Replace the rows of the updated keys; a batch already applied is skipped."""
-        latest = self._latest()
-        if latest is not None and latest[0] >= epoch:
+        latest = self._latest_epoch()
+        if latest is not None and latest >= epoch:
             return
-        previous = self.read()
-        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-        same_key = [previous[k].eqNullSafe(changed[f"_new_{k}"]) for k in self.keys]
-        kept = previous.join(changed, same_key, "left_anti")
-        path = f"{self.root}/v-{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(updates.select(*self.schema.fieldNames())).write.parquet(path)
-        record = self.spark.createDataFrame([(epoch, path)], VERSIONS)
+        tagged = updates.select(*self.schema.fieldNames()).withColumn(PART, self.part_of)
+        touched = {r[PART] for r in tagged.select(PART).distinct().collect()}
+        current = {} if latest is None else {r["part"]: r["path"] for r in self._current_parts().collect()}
+        old = self._read_paths([current[p] for p in touched if p in current])
+        changed = tagged.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        same_key = [old[k].eqNullSafe(changed[f"_new_{k}"]) for k in self.keys]
+        kept = old.join(changed, same_key, "left_anti")
+        folder = f"{self.root}/v-{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        (
+            kept.withColumn(PART, self.part_of)
+            .unionByName(tagged)
+            .write.partitionBy(PART)
+            .parquet(folder)
+        )
+        written = {p: f"{folder}/{PART}={p}" for p in touched}
+        current.update(written)
+        record = self.spark.createDataFrame([(epoch, p, path) for p, path in current.items()], VERSIONS)
         record.coalesce(1).write.json(f"{self.root}/_versions/{uuid.uuid4().hex}")

@@ -114,3 +114,19 @@ def test_streaming_load_over_several_batches_with_a_restart(spark):
     assert store.read("suppliers").count() == 3
     assert store.read("rejects").count() == 2
     assert store.read("orders").select("order_id").distinct().count() == store.read("orders").count()
+
+
+def test_snapshot_rewrites_only_touched_parts(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ordermill.streaming.snapshots import SnapshotTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = SnapshotTable(spark, fresh("snap"), schema, ["k"], part_of=F.floor(F.col("k") / 10))
+    table.merge(spark.createDataFrame([(1, 1), (15, 1), (25, 1)], schema), 0)
+    table.merge(spark.createDataFrame([(15, 2), (16, 1)], schema), 1)
+    table.merge(spark.createDataFrame([(15, 9)], schema), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (15, 2), (16, 1), (25, 1)]
+    parts = {r["part"]: r["path"] for r in table._current_parts().collect()}
+    assert "v-000000000000" in parts["0"] and "v-000000000001" in parts["1"] and "v-000000000000" in parts["2"]
