@@ -56,17 +56,25 @@ def rejects_by_source_file(staging: DataFrame) -> DataFrame:
 def repeated_staging_content(staging: DataFrame) -> DataFrame:
     """Groups of staging rows whose seventeen content columns are equal.
 
-    The grouping key is the content itself (NULLs equal); each group reports
-    its row ids, so the list is as long as the group.
+    Each row's content is fingerprinted with SHA-256 of its JSON form (NULLs
+    are left out of the JSON, and empty text is already NULL, so equal
+    fingerprints mean equal content barring a SHA-256 collision).  Only
+    (fingerprint, row_id) pairs are ever shuffled: first counted per
+    fingerprint, combining on the map side, then the rows of repeated
+    fingerprints are grouped.  Each group reports its row ids, so the list is
+    as long as the group.
     """
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in STAGING_CONTENT_COLUMNS])), 256)
+    pairs = staging.select("row_id", fingerprint.alias("_content"))
+    repeated = pairs.groupBy("_content").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     return (
-        staging.groupBy(*STAGING_CONTENT_COLUMNS)
+        pairs.join(repeated.select("_content"), "_content", "left_semi")
+        .groupBy("_content")
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.sort_array(F.collect_list("row_id")).alias("row_ids"),
             F.count(F.lit(1)).alias("copies"),
         )
-        .where(F.col("copies") > 1)
         .select("first_row_id", "row_ids", "copies")
     )
 
