@@ -145,7 +145,7 @@ def migrate(
     """
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
-    prepared = materialize(S.prepare(spread(staging)), "prepared-staging")
+    prepared = materialize(S.prepare(spread(staging, by="row_id")), "prepared-staging")
     rejects = S.staging_rejects(prepared)
     if on_invalid == "fail":
         bad = rejects.select("row_id").limit(1).collect()

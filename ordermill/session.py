@@ -47,17 +47,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """Give a frame at least one partition per core.
 
     A large input arrives in many splits and is returned unchanged; a small
     file stored as one row group would otherwise keep all row-wise work in a
-    single task.
+    single task.  Hashing on a unique column ``by`` spreads rows evenly and
+    deterministically without the local sort a round-robin split needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, by) if by else df.repartition(cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -61,7 +61,7 @@ def scan_staging(spark: SparkSession, path: str) -> DataFrame:
     Input that arrives in fewer splits than there are cores is spread first,
     so the row-wise cleaning that follows never runs in a single task.
     """
-    raw = spread(spark.read.schema(STAGING).parquet(path))
+    raw = spread(spark.read.schema(STAGING).parquet(path), by="row_id")
     return raw.select(
         "row_id", "received_at", *[blank_as_null(c).alias(c) for c in STAGING_TEXT_COLUMNS]
     )
