@@ -25,6 +25,8 @@ FINAL_DISTINCT = 50_000
 # Accuracy of percentile_approx: rank error at most 1/ACCURACY of the band.
 ACCURACY = 10_000
 _MARGIN = 3.0 / ACCURACY
+# Narrowing steps before the band is ranked as it is.
+_MAX_STEPS = 16
 MEDIAN_TYPE = T.DecimalType(38, 7)
 
 
@@ -40,14 +42,15 @@ def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int]) -> list[Decim
     want_lo, want_hi = min(ranks), max(ranks)
     lo = hi = None
     below = 0
-    for _ in range(12):
+    margin = _MARGIN
+    for _ in range(_MAX_STEPS):
         band = _band(values, lo, hi)
         stats = band.agg(F.count(F.lit(1)).alias("m"), F.approx_count_distinct("x", 0.02).alias("d")).first()
         m, distinct = stats["m"], stats["d"]
         if m == 0 or distinct <= FINAL_DISTINCT // 2:
             break
-        p_lo = max(0.0, (want_lo - below - 1) / m - _MARGIN)
-        p_hi = min(1.0, (want_hi - below) / m + _MARGIN)
+        p_lo = max(0.0, (want_lo - below - 1) / m - margin)
+        p_hi = min(1.0, (want_hi - below) / m + margin)
         edges = band.agg(F.percentile_approx("x", [p_lo, p_hi], ACCURACY).alias("e")).first()["e"]
         new_lo, new_hi = edges[0], edges[1]
         counts = band.agg(
@@ -56,8 +59,12 @@ def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int]) -> list[Decim
         ).first()
         new_below = below + counts["under"]
         if not (new_below < want_lo and new_below + counts["inside"] >= want_hi):
-            break
+            # The approximate edges missed the wanted ranks: widen and retry.
+            margin *= 4
+            continue
         if counts["inside"] == m:
+            # Every value of the band lies between the edges (ties): the
+            # distinct count, not the row count, bounds the final step.
             break
         lo, hi, below = new_lo, new_hi, new_below
     band = _band(values, lo, hi)
@@ -66,10 +73,13 @@ def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int]) -> list[Decim
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("upto", F.sum("n").over(Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below))
     )
-    found = {}
-    for k in set(ranks):
-        row = ranked.where((F.col("upto") >= k) & (F.col("upto") - F.col("n") < k)).select("x").first()
-        found[k] = row["x"] if row is not None else None
+    holds = [(F.col("upto") >= k) & (F.col("upto") - F.col("n") < k) for k in set(ranks)]
+    hit = holds[0]
+    for h in holds[1:]:
+        hit = hit | h
+    # At most one row per wanted rank comes back.
+    rows = ranked.where(hit).select("x", "n", "upto").collect()
+    found = {k: next((r["x"] for r in rows if r["upto"] >= k > r["upto"] - r["n"]), None) for k in ranks}
     return [found[k] for k in ranks]
 
 
