@@ -2,8 +2,8 @@
 
 Supplier keys are skewed: one supplier may hold a large share of all orders.
 ``lookup`` therefore broadcasts the keyed side only after counting that it is
-small, and otherwise salts the join so that a hot key is spread over several
-tasks instead of landing in one.
+small, and otherwise salts the hot keys of the join so that each is spread
+over several tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import shuffle_partitions
+
 # Largest keyed side, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 # Session setting that overrides the limit.
@@ -21,6 +23,7 @@ BROADCAST_MAX_ROWS_KEY = "ordermill.broadcast.maxRows"
 # Tasks a single key of a large keyed side is spread over.
 SALTS = 32
 _SALT = "_salt"
+_HOT = "_hot_key"
 
 DEFAULT_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 8, 31))
 
@@ -35,6 +38,20 @@ def is_small(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys holding more than 1/(2 x shuffle partitions) of the fact rows.
+
+    Counting per key combines on the map side.  At most 2 x partitions keys
+    can pass the threshold, so the result has a proven size bound and may be
+    broadcast.
+    """
+    parts = shuffle_partitions(facts.sparkSession)
+    total = facts.count()
+    threshold = max(1, total // (2 * parts))
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") > threshold).select(*keys, F.lit(True).alias(_HOT))
+
+
 def lookup(
     facts: DataFrame,
     keyed: DataFrame,
@@ -44,9 +61,11 @@ def lookup(
 ) -> DataFrame:
     """Join many facts to a side with one row per key.
 
-    Small keyed sides are broadcast.  Large ones are replicated ``SALTS``
-    times and each fact row picks one replica from a hash of ``salt_by``, so
-    no task receives more than a fraction of one hot key's facts.
+    Small keyed sides are broadcast.  For large ones the hot keys of the facts
+    are found first; a fact row of a hot key picks one of ``SALTS`` replicas
+    of its keyed row from a hash of ``salt_by``, so no task receives more than
+    a fraction of one hot key's facts, while cold keys are joined as they are.
+    Only the keyed rows of hot keys are replicated.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how in ("left_semi", "left_anti", "semi", "anti"):
@@ -59,8 +78,14 @@ def lookup(
         salt_source = F.xxhash64(*[F.col(c) for c in facts.columns])
     else:
         salt_source = F.xxhash64(F.col(salt_by) if isinstance(salt_by, str) else salt_by)
-    salted_facts = facts.withColumn(_SALT, F.pmod(salt_source, F.lit(SALTS)))
-    salted_keyed = keyed.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    hot = F.broadcast(hot_keys(facts, keys))
+    salted_facts = facts.join(hot, keys, "left").withColumn(
+        _SALT, F.when(F.col(_HOT), F.pmod(salt_source, F.lit(SALTS))).otherwise(F.lit(0).cast("long"))
+    ).drop(_HOT)
+    replicas = F.when(
+        F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_keyed = keyed.join(hot, keys, "left").withColumn(_SALT, F.explode(replicas)).drop(_HOT)
     return salted_facts.join(salted_keyed, keys + [_SALT], how).select(*columns)
 
 

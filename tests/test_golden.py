@@ -101,3 +101,18 @@ def test_laws(loaded):
     assert loaded.order_items.join(loaded.orders, "order_id", "left_anti").count() == 0
     assert loaded.invoices.join(loaded.orders, "order_id", "left_anti").count() == 0
     assert loaded.orders.join(loaded.suppliers, "supplier_id", "left_anti").count() == 0
+
+
+def test_salted_joins_give_the_same_load_and_report(spark, loaded):
+    from ordermill.operators.joins import BROADCAST_MAX_ROWS_KEY
+
+    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "1")
+    try:
+        salted = L.migrate(staging(spark, GOLDEN))
+        pairs = [(salted.orders, loaded.orders), (salted.suppliers, loaded.suppliers), (salted.invoices, loaded.invoices)]
+        for a, b in pairs:
+            assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+        report = REP.order_summary_report(salted.orders, salted.suppliers, salted.invoices).collect()
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+    assert report == REP.order_summary_report(loaded.orders, loaded.suppliers, loaded.invoices).collect()

@@ -71,3 +71,11 @@ def test_median_narrows_a_large_column(spark, monkeypatch):
     assert got == [Decimal(lower), Decimal(upper)]
     got = MED.kth_smallest(df, "order_total_amount", [1, 12345, n])
     assert got == [Decimal(values[0]), Decimal(values[12344]), Decimal(values[-1])]
+
+
+def test_only_hot_keys_are_replicated(spark):
+    from ordermill.operators.joins import hot_keys
+
+    # Key 1 holds a third of the rows; every other key a handful.
+    facts = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50 + 100).alias("k"))
+    assert [r["k"] for r in hot_keys(facts, ["k"]).collect()] == [1]
