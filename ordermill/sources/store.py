@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from ordermill.schema import PRIMARY_KEYS, TABLES
 from ordermill.sources.tables import Tables
 
 LOAD_ID = "load_id"
+# Output tables written at the same time by one publish.
+PARALLEL_WRITES = 4
 MANIFEST = T.StructType(
     [
         T.StructField(LOAD_ID, T.StringType(), False),
@@ -131,17 +134,24 @@ class LoadStore:
         collected.
         """
         load_id = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        max_ids: dict[str, int] = {}
-        for table, df in outputs.items():
+
+        def write(table: str, df: DataFrame) -> int | None:
             path = f"{self.root}/{table}/{LOAD_ID}={load_id}"
             df.select(*TABLES[table].fieldNames()).write.parquet(path)
+            top = None
             if table in PRIMARY_KEYS:
                 written = self.spark.read.schema(TABLES[table]).parquet(path)
                 top = written.agg(F.max(PRIMARY_KEYS[table])).first()[0]
-                if top is not None:
-                    max_ids[table] = int(top)
             if on_written is not None:
                 on_written(table)
+            return top
+
+        # The outputs are independent, so their write jobs run side by side;
+        # the load is recorded only after every one of them has succeeded.
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            futures = {table: pool.submit(write, table, df) for table, df in outputs.items()}
+            results = {table: future.result() for table, future in futures.items()}
+        max_ids = {t: int(v) for t, v in results.items() if v is not None}
         start = self.next_sequence()
         now = dt.datetime.now(dt.UTC).isoformat()
         ids = F.create_map(*[x for t, v in max_ids.items() for x in (F.lit(t), F.lit(v).cast("long"))]) if max_ids else F.lit(None).cast("map<string,bigint>")
