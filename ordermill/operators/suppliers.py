@@ -28,29 +28,44 @@ class DuplicateSupplierNameError(ValueError):
     """A supplier name used by a load is held by two or more known suppliers."""
 
 
+def first_rows(accepted: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The first accepted row of each exact supplier name, in ``order_by`` order.
+
+    The first key per name is found by an aggregate that combines on the map
+    side (a hash aggregate when the order is ``row_id`` alone); the rows
+    themselves are then kept by a semi join on their unique ``row_id``, so no
+    step sorts or shuffles whole rows by supplier name.
+    """
+    keys = list(order_by)
+    if "row_id" not in keys:
+        raise ValueError("the arrival order must end in the unique row_id")
+    if keys == ["row_id"]:
+        firsts = accepted.groupBy("supplier_name").agg(F.min("row_id").alias("row_id"))
+    else:
+        first = F.min(F.struct(*[F.col(k) for k in keys])).alias(FIRST)
+        firsts = (
+            accepted.select("supplier_name", *keys)
+            .groupBy("supplier_name")
+            .agg(first)
+            .select(F.col(f"{FIRST}.row_id").alias("row_id"))
+        )
+    return lookup(accepted, firsts.select("row_id"), "row_id", "left_semi", salt_by="row_id")
+
+
 def candidates(accepted: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:
     """One row per exact supplier name: its first row's ordering key and attributes.
 
-    ``accepted`` is a prepared staging frame (see ``operators.staging``).  The
-    minimum of a struct that starts with the ordering key picks the first row
-    in a single partial-aggregating pass.
+    ``accepted`` is a prepared staging frame (see ``operators.staging``).
     """
-    first = F.min(
-        F.struct(
-            *[F.col(k) for k in order_by],
-            F.col("supp_contact_name").alias("contact_name"),
-            "address",
-            "town",
-            "country",
-            F.col("supp_contact_number").alias("contact_number"),
-            F.col("supp_email").alias("email"),
-        )
-    ).alias(FIRST)
-    grouped = accepted.groupBy("supplier_name").agg(first)
-    return grouped.select(
+    return first_rows(accepted, order_by).select(
         "supplier_name",
-        *[F.col(f"{FIRST}.{k}").alias(k) for k in order_by],
-        *[F.col(f"{FIRST}.{a}").alias(a) for a in ATTRIBUTES],
+        *order_by,
+        F.col("supp_contact_name").alias("contact_name"),
+        "address",
+        "town",
+        "country",
+        F.col("supp_contact_number").alias("contact_number"),
+        F.col("supp_email").alias("email"),
     )
 
 
@@ -133,9 +148,8 @@ def supplier_name_variants(staging: DataFrame) -> DataFrame:
 
 def discarded_supplier_attributes(accepted: DataFrame) -> DataFrame:
     """Accepted rows whose raw supplier details differ from those kept for their name."""
-    first = F.min(F.struct("row_id", *RAW_ATTRIBUTES)).alias(FIRST)
-    kept = accepted.groupBy("supplier_name").agg(first).select(
-        "supplier_name", *[F.col(f"{FIRST}.{c}").alias(f"kept_{c}") for c in RAW_ATTRIBUTES]
+    kept = first_rows(accepted).select(
+        "supplier_name", *[F.col(c).alias(f"kept_{c}") for c in RAW_ATTRIBUTES]
     )
     rows = accepted.select("row_id", "supplier_name", *RAW_ATTRIBUTES)
     joined = lookup(rows, kept, "supplier_name", salt_by="row_id")
