@@ -27,6 +27,8 @@ from ordermill.sources.tables import Tables
 LOAD_ID = "load_id"
 # Output tables written at the same time by one publish.
 PARALLEL_WRITES = 4
+# Recorded loads up to which their ids are broadcast to the readers' scans.
+MAX_BROADCAST_LOADS = 100_000
 MANIFEST = T.StructType(
     [
         T.StructField(LOAD_ID, T.StringType(), False),
@@ -108,7 +110,9 @@ class LoadStore:
             except AnalysisException:
                 rows = None
             if rows is not None:
-                committed = F.broadcast(manifest.select(LOAD_ID).distinct())
+                committed = manifest.select(LOAD_ID).distinct()
+                if committed.limit(MAX_BROADCAST_LOADS + 1).count() <= MAX_BROADCAST_LOADS:
+                    committed = F.broadcast(committed)
                 published = rows.join(committed, LOAD_ID, "left_semi").select(*schema.fieldNames())
         if published is None:
             published = self.spark.createDataFrame([], schema)
