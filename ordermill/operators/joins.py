@@ -58,6 +58,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     salt_by: str | Column | None = None,
+    unique_facts: bool = False,
 ) -> DataFrame:
     """Join many facts to a side with one row per key.
 
@@ -65,7 +66,9 @@ def lookup(
     are found first; a fact row of a hot key picks one of ``SALTS`` replicas
     of its keyed row from a hash of ``salt_by``, so no task receives more than
     a fraction of one hot key's facts, while cold keys are joined as they are.
-    Only the keyed rows of hot keys are replicated.
+    Only the keyed rows of hot keys are replicated.  ``unique_facts`` says the
+    join key is unique among the facts, so no key can be hot and the join is
+    planned as it is.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how in ("left_semi", "left_anti", "semi", "anti"):
@@ -74,6 +77,8 @@ def lookup(
         columns = list(facts.columns) + [c for c in keyed.columns if c not in keys]
     if is_small(keyed, broadcast_limit(facts)):
         return facts.join(F.broadcast(keyed), keys, how).select(*columns)
+    if unique_facts:
+        return facts.join(keyed, keys, how).select(*columns)
     if salt_by is None:
         salt_source = F.xxhash64(*[F.col(c) for c in facts.columns])
     else:

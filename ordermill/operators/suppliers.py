@@ -49,7 +49,7 @@ def first_rows(accepted: DataFrame, order_by: Sequence[str] = ("row_id",)) -> Da
             .agg(first)
             .select(F.col(f"{FIRST}.row_id").alias("row_id"))
         )
-    return lookup(accepted, firsts.select("row_id"), "row_id", "left_semi", salt_by="row_id")
+    return lookup(accepted, firsts.select("row_id"), "row_id", "left_semi", unique_facts=True)
 
 
 def candidates(accepted: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:

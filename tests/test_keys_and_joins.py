@@ -79,3 +79,14 @@ def test_only_hot_keys_are_replicated(spark):
     # Key 1 holds a third of the rows; every other key a handful.
     facts = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50 + 100).alias("k"))
     assert [r["k"] for r in hot_keys(facts, ["k"]).collect()] == [1]
+
+
+def test_unique_fact_keys_join_without_salting(spark):
+    facts = spark.range(0, 500).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    keyed = spark.range(0, 500, 3).select(F.col("id").alias("k"))
+    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "1")
+    try:
+        got = sorted(r["k"] for r in lookup(facts, keyed, "k", "left_semi", unique_facts=True).collect())
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+    assert got == list(range(0, 500, 3))
