@@ -155,7 +155,8 @@ def title_case(column: str | Column) -> Column:
     Unlike ``initcap`` a word starts after any character that is not a letter
     or digit, so ``ACME-TOOLS co.ltd`` becomes ``Acme-Tools Co.Ltd``.  The text
     is cut into alternating runs and separators, each run is rewritten, and
-    the pieces are joined again.
+    the pieces are joined again.  Capital sigma is lowered on its own, since
+    ``lower`` would choose its form by the letters around it.
     """
     c = F.col(column) if isinstance(column, str) else column
     pieces = F.regexp_extract_all(c, F.lit(r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"), 1)
@@ -164,7 +165,7 @@ def title_case(column: str | Column) -> Column:
             pieces,
             lambda p: F.when(
                 p.rlike(r"^[\p{L}\p{N}]"),
-                F.concat(F.upper(p.substr(F.lit(1), F.lit(1))), F.lower(p.substr(F.lit(2), F.length(p)))),
+                F.concat(F.upper(p.substr(F.lit(1), F.lit(1))), F.lower(F.replace(p.substr(F.lit(2), F.length(p)), F.lit("Σ"), F.lit("σ")))),
             ).otherwise(p),
         ),
         "",

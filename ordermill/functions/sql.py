@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from ordermill.functions import cleaning
 
 # A plain number: optional sign, digits and at most one dot, nothing else.
-PLAIN_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\\\z"
 
 FORMAT_ORDER_REFERENCE_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION format_order_reference(order_ref STRING)"

@@ -1,7 +1,7 @@
 """Joins between orders, suppliers and invoices, and the skew-safe lookup they share.
 
 Supplier keys are skewed: one supplier may hold a large share of all orders.
-``lookup`` therefore broadcasts the keyed side only after counting that it is
+``lookup`` therefore broadcasts the keyed side only after measuring that it is
 small, and otherwise salts the hot keys of the join so that each is spread
 over several tasks instead of landing in one.
 """
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ordermill.session import shuffle_partitions
 
-# Largest keyed side, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
+# Largest keyed side, in bytes, that is broadcast to every task.
+BROADCAST_MAX_BYTES = 64_000_000
 # Session setting that overrides the limit.
-BROADCAST_MAX_ROWS_KEY = "ordermill.broadcast.maxRows"
+BROADCAST_MAX_BYTES_KEY = "ordermill.broadcast.maxBytes"
 # Tasks a single key of a large keyed side is spread over.
 SALTS = 32
 _SALT = "_salt"
@@ -29,13 +29,15 @@ DEFAULT_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 8, 31))
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_KEY, None)
-    return int(value) if value else BROADCAST_MAX_ROWS
+    value = df.sparkSession.conf.get(BROADCAST_MAX_BYTES_KEY, None)
+    return int(value) if value else BROADCAST_MAX_BYTES
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when the frame holds at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def size_in_bytes(df: DataFrame) -> int:
+    """Rows times a fixed width plus the bytes of all texts, as one aggregate that is combined per partition."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    width = F.lit(16 * len(df.columns)).cast("long")
+    return df.agg(F.coalesce(F.sum(sum(texts, width)), F.lit(0))).first()[0]
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,7 +77,7 @@ def lookup(
         columns = list(facts.columns)
     else:
         columns = list(facts.columns) + [c for c in keyed.columns if c not in keys]
-    if is_small(keyed, broadcast_limit(facts)):
+    if size_in_bytes(keyed) <= broadcast_limit(facts):
         return facts.join(F.broadcast(keyed), keys, how).select(*columns)
     if unique_facts:
         return facts.join(keyed, keys, how).select(*columns)

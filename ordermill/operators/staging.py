@@ -78,7 +78,9 @@ def rejected(prepared: DataFrame) -> DataFrame:
 
 def staging_rejects(prepared: DataFrame) -> DataFrame:
     """One row per staging row a load sets aside, with every rule it breaks."""
-    return rejected(prepared).select("row_id", REASONS)
+    # A filter on the reasons would be pushed down and clean every row twice.
+    row = F.array(F.struct("row_id", REASONS))
+    return prepared.select(F.inline(F.filter(row, lambda r: F.size(r[REASONS]) > 0)))
 
 
 def required_violations(prepared: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from ordermill.plans import migrations as M
 from ordermill.plans import render as R
 from ordermill.plans import reports as REP
 from ordermill.schema import MONEY_SUM
-from ordermill.session import fresh_folder
+from ordermill.session import fresh_folder, scratch
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables, stream_path
 from ordermill.streaming import jobs as STREAM
@@ -327,8 +327,9 @@ def load_summary(spark: SparkSession, store: LoadStore) -> DataFrame:
 def publish_fresh_load(spark: SparkSession, folder: str, on_invalid: str = "quarantine") -> LoadStore:
     """Load the staging table of ``folder`` into a new store and publish it."""
     store = LoadStore(spark, fresh_folder(spark, "load"))
-    output = L.migrate(read_staging(spark, folder), on_invalid=on_invalid)
-    store.publish(output.as_dict())
+    with scratch(spark):
+        output = L.migrate(read_staging(spark, folder), on_invalid=on_invalid)
+        store.publish(output.as_dict())
     return store
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="ordermill-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
@@ -35,6 +39,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+# Folders written by materialize inside each open scratch() block.
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that ``materialize`` writes inside the block when it ends, also by an error.
+
+    Frames built inside must be written elsewhere before the block ends.
+    """
+    made: list[str] = []
+    _scratch.append(made)
+    try:
+        yield
+    finally:
+        _scratch.remove(made)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to a fresh folder of the work root and read it back.
 
@@ -43,6 +68,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     re-reads files from the shared folder.
     """
     path = fresh_folder(df.sparkSession, purpose)
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -61,7 +61,9 @@ class LoadStore:
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.root}/_loads")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def next_sequence(self) -> int:
@@ -105,15 +107,12 @@ class LoadStore:
         published = None
         if manifest is not None:
             full = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.StringType(), True)])
-            try:
-                rows = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
-            except AnalysisException:
-                rows = None
-            if rows is not None:
-                committed = manifest.select(LOAD_ID).distinct()
-                if committed.limit(MAX_BROADCAST_LOADS + 1).count() <= MAX_BROADCAST_LOADS:
-                    committed = F.broadcast(committed)
-                published = rows.join(committed, LOAD_ID, "left_semi").select(*schema.fieldNames())
+            # Every load writes every table, so a missing folder is an error.
+            rows = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
+            committed = manifest.select(LOAD_ID).distinct()
+            if committed.count() <= MAX_BROADCAST_LOADS:
+                committed = F.broadcast(committed)
+            published = rows.join(committed, LOAD_ID, "left_semi").select(*schema.fieldNames())
         if published is None:
             published = self.spark.createDataFrame([], schema)
         if table in self.base:

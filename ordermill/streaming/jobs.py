@@ -1,7 +1,9 @@
 """Streaming versions of the load and of the running summaries.
 
 * ``stream_load``: staging files as a stream; each micro-batch is loaded onto
-  the tables published so far and published under the tag of its epoch.  If
+  the tables published so far and published under the tag of its feed and
+  epoch.  A feed is a checkpoint: its id survives a restart, and another feed
+  into the same store has another one.  If
   the query stops inside a batch, Spark replays that epoch on restart; a batch
   whose tag is already recorded is skipped, one that never got recorded is
   loaded again from scratch, so nothing is lost or written twice.
@@ -28,11 +30,12 @@ from ordermill.operators.joins import lookup
 from ordermill.plans import load as L
 from ordermill.plans import reports as REP
 from ordermill.schema import INVOICES, LINKED_TABLES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_COLUMNS
+from ordermill.session import scratch
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import blank_as_null
 from ordermill.streaming.snapshots import SnapshotTable
 
-EPOCH_TAG = "epoch-{:012d}"
+BATCH_TAG = "feed-{}-epoch-{:012d}"
 # Order ids per part of the streamed invoice groups: invoices mostly arrive for
 # recent orders, so a batch rewrites few parts.
 ORDER_ID_RANGE = 100_000
@@ -47,19 +50,27 @@ def read_staging_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return raw.select("row_id", "received_at", *[blank_as_null(c).alias(c) for c in STAGING_TEXT_COLUMNS])
 
 
-def load_batch(store: LoadStore, on_written: Callable[[str], None] | None = None) -> Callable[[DataFrame, int], None]:
+def feed_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made this checkpoint."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+
+
+def load_batch(
+    store: LoadStore, checkpoint: str, on_written: Callable[[str], None] | None = None
+) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function loading each micro-batch onto the store's tables."""
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        tag = EPOCH_TAG.format(epoch)
+        tag = BATCH_TAG.format(feed_id(store.spark, checkpoint), epoch)
         if store.has_tag(tag):
             return
-        if store.is_empty():
-            output = L.migrate(batch)
-        else:
-            max_ids = {t: store.max_id(t) for t in LINKED_TABLES}
-            output = L.migrate(batch, existing=store.tables(), max_ids=max_ids)
-        store.publish(output.as_dict(), tag=tag, on_written=on_written)
+        with scratch(store.spark):
+            if store.is_empty():
+                output = L.migrate(batch)
+            else:
+                max_ids = {t: store.max_id(t) for t in LINKED_TABLES}
+                output = L.migrate(batch, existing=store.tables(), max_ids=max_ids)
+            store.publish(output.as_dict(), tag=tag, on_written=on_written)
 
     return apply
 
@@ -75,7 +86,7 @@ def stream_load(
     """Run the streaming load over every file now in ``source`` and stop."""
     stream = read_staging_stream(spark, source, files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(load_batch(store, on_written))
+        stream.writeStream.foreachBatch(load_batch(store, checkpoint, on_written))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

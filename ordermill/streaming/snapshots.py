@@ -48,7 +48,9 @@ class SnapshotTable:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(VERSIONS).option("recursiveFileLookup", "true").json(f"{self.root}/_versions")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _latest_epoch(self) -> int | None:

@@ -104,9 +104,9 @@ def test_laws(loaded):
 
 
 def test_salted_joins_give_the_same_load_and_report(spark, loaded):
-    from ordermill.operators.joins import BROADCAST_MAX_ROWS_KEY
+    from ordermill.operators.joins import BROADCAST_MAX_BYTES_KEY
 
-    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "1")
+    spark.conf.set(BROADCAST_MAX_BYTES_KEY, "1")
     try:
         salted = L.migrate(staging(spark, GOLDEN))
         pairs = [(salted.orders, loaded.orders), (salted.suppliers, loaded.suppliers), (salted.invoices, loaded.invoices)]
@@ -114,5 +114,5 @@ def test_salted_joins_give_the_same_load_and_report(spark, loaded):
             assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
         report = REP.order_summary_report(salted.orders, salted.suppliers, salted.invoices).collect()
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+        spark.conf.unset(BROADCAST_MAX_BYTES_KEY)
     assert report == REP.order_summary_report(loaded.orders, loaded.suppliers, loaded.invoices).collect()

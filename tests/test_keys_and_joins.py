@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import median as MED
-from ordermill.operators.joins import BROADCAST_MAX_ROWS_KEY, lookup
+from ordermill.operators.joins import BROADCAST_MAX_BYTES_KEY, lookup
 from ordermill.operators.keys import dense_ids
 
 
@@ -30,12 +30,12 @@ def test_salted_lookup_matches_broadcast(spark):
     facts = spark.range(0, 3000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50).alias("k"))
     keyed = spark.range(0, 50).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     small = sorted(tuple(r) for r in lookup(facts, keyed, "k", salt_by="row_id").collect())
-    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "1")
+    spark.conf.set(BROADCAST_MAX_BYTES_KEY, "1")
     try:
         salted = sorted(tuple(r) for r in lookup(facts, keyed, "k", salt_by="row_id").collect())
         left = sorted(tuple(r) for r in lookup(facts, keyed, "k", "left", salt_by="row_id").collect())
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+        spark.conf.unset(BROADCAST_MAX_BYTES_KEY)
     assert salted == small
     assert left == small
     assert len(small) == 3000
@@ -84,9 +84,18 @@ def test_only_hot_keys_are_replicated(spark):
 def test_unique_fact_keys_join_without_salting(spark):
     facts = spark.range(0, 500).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
     keyed = spark.range(0, 500, 3).select(F.col("id").alias("k"))
-    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "1")
+    spark.conf.set(BROADCAST_MAX_BYTES_KEY, "1")
     try:
         got = sorted(r["k"] for r in lookup(facts, keyed, "k", "left_semi", unique_facts=True).collect())
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+        spark.conf.unset(BROADCAST_MAX_BYTES_KEY)
     assert got == list(range(0, 500, 3))
+
+
+def test_size_in_bytes_counts_long_texts(spark):
+    from ordermill.operators.joins import size_in_bytes
+
+    short = spark.createDataFrame([(1, "a"), (2, None)], "k long, t string")
+    assert size_in_bytes(short) == 2 * 32 + 1
+    assert size_in_bytes(short.where("k > 5")) == 0
+    assert size_in_bytes(spark.createDataFrame([(1, "a" * 1000)], "k long, t string")) == 1032

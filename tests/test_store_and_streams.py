@@ -9,6 +9,7 @@ from ordermill.plans import load as L
 from ordermill.plans import migrations as M
 from ordermill.sources.store import LoadStore
 from ordermill.streaming import jobs as STREAM
+from ordermill.schema import TABLES
 from rows import staging
 from test_golden import GOLDEN
 
@@ -130,3 +131,44 @@ def test_snapshot_rewrites_only_touched_parts(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (15, 2), (16, 1), (25, 1)]
     parts = {r["part"]: r["path"] for r in table._current_parts().collect()}
     assert "v-000000000000" in parts["0"] and "v-000000000001" in parts["1"] and "v-000000000000" in parts["2"]
+
+
+def test_two_feeds_into_one_store_lose_nothing(spark):
+    store = LoadStore(spark, fresh("two-feeds"))
+    checkpoints = [fresh("feed-a"), fresh("feed-b")]
+    sources = []
+    for n in range(2):
+        source = fresh("feed-source")
+        # Invented lines, under other row ids in the second feed.
+        land(spark, [dict(r, row_id=r["row_id"] + 100 * n) for r in GOLDEN], source, 1)
+        sources.append(f"{source}/*")
+    for source, checkpoint in zip(sources, checkpoints):
+        STREAM.stream_load(spark, source, store, checkpoint)
+    assert store.read("orders").count() == 10
+    STREAM.stream_load(spark, sources[0], store, checkpoints[0])
+    assert store.read("orders").count() == 10
+
+
+def test_scratch_folders_go_when_the_block_ends(spark):
+    from pathlib import Path
+
+    from ordermill.session import materialize, scratch, work_root
+
+    def folders():
+        return {p.name for p in Path(work_root(spark).removeprefix("file:")).iterdir()}
+
+    before = folders()
+    with pytest.raises(ZeroDivisionError), scratch(spark):
+        materialize(spark.range(3), "inside")
+        assert folders() > before
+        1 / 0
+    assert folders() == before
+
+
+def test_a_recorded_load_with_a_missing_table_is_an_error(spark):
+    from pyspark.errors import AnalysisException
+
+    store = LoadStore(spark, fresh("partial"))
+    store.publish({"orders": spark.createDataFrame([], TABLES["orders"])})
+    with pytest.raises(AnalysisException):
+        store.read("suppliers")

@@ -128,3 +128,13 @@ def test_sql_functions(spark):
         " convert_any_date('06-07-2024', 'MM/YYYY') AS g"
     ).first()
     assert tuple(row) == (123, "10,000.00", None, "-1.01", "06-JUL-2024", "2024-07", None)
+
+
+def test_title_case_lowers_final_sigma_alike(spark):
+    assert one(spark, C.title_case("x"), "ΟΔΟΣ") == one(spark, C.title_case("x"), "Οδοσ") == "Οδοσ"
+
+
+def test_amount_with_a_line_feed_is_no_plain_number(spark):
+    register_sql_functions(spark)
+    row = spark.sql("SELECT format_total_amount(concat('100', chr(10))) AS a, format_total_amount('100') AS b").first()
+    assert tuple(row) == (None, "100.00")
