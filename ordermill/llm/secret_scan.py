@@ -27,6 +27,8 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Documents, about, from which labelled samples are taken.
 SAMPLE_DOCUMENTS = 20_000
+# Weight of a character's own frequency, in occurrences of the one before it.
+BACKOFF = 5.0
 # Log-likelihood ratio per character from which a string counts as random.
 RANDOM_FROM = 0.5
 
@@ -99,12 +101,16 @@ def transition_ratios(samples: DataFrame) -> Column:
         .collect()
     )
     seen = {(r["secret"], r["a"], r["b"]): r["count"] for r in counts}
-    ratios = []
     rows = {(s, a): sum(seen.get((s, a, b), 0) for b in range(n)) for s in (True, False) for a in range(n)}
-    for a in range(n):
-        for b in range(n):
-            chance = [(seen.get((s, a, b), 0) + 1) / (rows[s, a] + n) for s in (True, False)]
-            ratios.append(math.log(chance[0] / chance[1]))
+    single = {(s, b): sum(seen.get((s, a, b), 0) for a in range(n)) for s in (True, False) for b in range(n)}
+    total = {s: sum(rows[s, a] for a in range(n)) for s in (True, False)}
+
+    def chance(s: bool, a: int, b: int) -> float:
+        """Rare first characters lean on how common the second one is."""
+        alone = (single[s, b] + 1) / (total[s] + n)
+        return (seen.get((s, a, b), 0) + BACKOFF * alone) / (rows[s, a] + BACKOFF)
+
+    ratios = [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(n) for b in range(n)]
     return F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
 
 

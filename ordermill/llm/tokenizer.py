@@ -57,6 +57,7 @@ class WholeTextTokenizer:
 
     def __init__(self, path: str):
         self.pieces = path.endswith(".model")
+        self._forget()
         if self.pieces:
             import sentencepiece
 
@@ -83,7 +84,6 @@ class WholeTextTokenizer:
                 for t in rules.get("added_tokens", [])
             )
         )
-        self._forget()
 
     def _forget(self) -> None:
         self.segments = _Segments()
