@@ -17,13 +17,14 @@ Strings are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.words import mix
@@ -85,6 +86,16 @@ def _by_bucket(block: str, hashes: np.ndarray, places: np.ndarray, buckets: int)
     )
 
 
+def _free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are written.
+
+    It does so only once the driver has collected their plans as garbage,
+    which may be long after the disks have filled.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 _SUFFIXES = "bucket long, block string, hashes binary, places binary"
 
 
@@ -105,7 +116,9 @@ def _recurring(rows: pd.DataFrame) -> pd.DataFrame:
 def _ties(suffixes: DataFrame, purpose: str) -> DataFrame:
     found = suffixes.groupBy("bucket").applyInPandas(_recurring, "block string, places binary")
     # A block's places are bounded by its bytes.
-    return materialize(found.groupBy("block").agg(F.collect_list("places").alias("places")), purpose)
+    ties = materialize(found.groupBy("block").agg(F.collect_list("places").alias("places")), purpose)
+    _free_finished_shuffles(suffixes.sparkSession)
+    return ties
 
 
 def _covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
@@ -185,6 +198,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = rows.select(F.sha2("bytes", 256).alias("key"), "bytes").dropDuplicates(["key"])
     packed = distinct.mapInPandas(pack, "block string, keys array<string>, sizes array<long>, data binary")
     packed.write.bucketBy(shuffle_partitions(spark), "block").saveAsTable(table)
+    _free_finished_shuffles(spark)
     try:
         blocks = spark.table(table)
         samples = _ties(blocks.mapInPandas(sample, _SUFFIXES), "recurring-samples")
