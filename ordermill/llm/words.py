@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 # Spellings one worker process remembers before it starts afresh (about 130 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 _MARKS, _OTHER = ".,;:!?\"'()-", re.compile(r"[\W_]+")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
