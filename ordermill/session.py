@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Number of range buckets a dense numbering uses when the session gives no
 # shuffle partition count.
@@ -60,6 +61,21 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of every query in the block as soon as that query ends.
+
+    Otherwise they stay until Spark collects the plans, and the shuffles of
+    all steps of a job lie on disk together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to a fresh folder of the work root and read it back.
 
@@ -70,7 +86,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     if _scratch:
         _scratch[-1].append(path)
-    df.write.parquet(path)
+    with freed_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
