@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.words import mix
-from ordermill.session import materialize, shuffle_partitions
+from ordermill.session import freed_shuffles, materialize, shuffle_partitions
 
 LENGTH = 400
 # Every number below 273 is the difference of two of these, modulo 273.
@@ -184,7 +184,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     table = f"text_blocks_{uuid.uuid4().hex}"
     distinct = rows.select(F.sha2("bytes", 256).alias("key"), "bytes").dropDuplicates(["key"])
     packed = distinct.mapInPandas(pack, "block string, keys array<string>, sizes array<long>, data binary")
-    packed.write.bucketBy(shuffle_partitions(spark), "block").saveAsTable(table)
+    with freed_shuffles(spark):
+        packed.write.option("compression", "zstd").bucketBy(shuffle_partitions(spark), "block").saveAsTable(table)
     try:
         blocks = spark.table(table)
         samples = _ties(blocks.mapInPandas(sample, _SUFFIXES), "recurring-samples")
