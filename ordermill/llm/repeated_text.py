@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.words import mix
-from ordermill.session import freed_shuffles, materialize, shuffle_partitions
+from ordermill.session import materialize, shuffle_partitions
 
 LENGTH = 400
 # Every number below 273 is the difference of two of these, modulo 273.
@@ -152,10 +152,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sampled = np.isin(np.arange(PERIOD), COVER)
         for batch in batches:
-            for block, sizes, data in zip(batch["block"], batch["sizes"], batch["data"]):
+            for block, sizes, data, firsts in zip(batch["block"], batch["sizes"], batch["data"], batch["firsts"]):
                 hashes = window_hashes(np.frombuffer(data, np.uint8), sample_length)
                 place, left = _places(np.asarray(sizes))
-                at = np.flatnonzero(sampled[place % PERIOD] & (left >= sample_length))
+                searched = np.repeat(np.isin(np.arange(len(sizes)), firsts), sizes)
+                at = np.flatnonzero(searched & sampled[place % PERIOD] & (left >= sample_length))
                 yield _by_bucket(block, hashes[at], at, buckets)
 
     def tied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,26 +172,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for keys, sizes, data, places in zip(batch["keys"], batch["sizes"], batch["data"], batch["places"]):
+            for keys, sizes, data, firsts, places in zip(*(batch[c] for c in ("keys", "sizes", "data", "firsts", "places"))):
                 gone = _covered(_joined(places), len(data), length)
-                raw, end, out = np.frombuffer(data, np.uint8), 0, []
-                for key, size in zip(keys, sizes):
-                    mine, end = gone[end : end + size], end + size
+                raw, ends, out = np.frombuffer(data, np.uint8), np.cumsum(sizes), []
+                for i in firsts:
+                    mine = gone[ends[i] - sizes[i] : ends[i]]
                     runs = int(mine[:1].sum() + (mine[1:] & ~mine[:-1]).sum())
-                    kept = raw[end - size : end][~mine].tobytes()
-                    out.append((key, int(mine.sum()), runs, hashlib.sha256(kept).hexdigest()))
+                    kept = raw[ends[i] - sizes[i] : ends[i]][~mine].tobytes()
+                    out.append((keys[i], int(mine.sum()), runs, hashlib.sha256(kept).hexdigest()))
                 yield pd.DataFrame(out, columns=["key", "n_removed", "n_spans", "kept_sha256"])
 
     table = f"text_blocks_{uuid.uuid4().hex}"
-    distinct = rows.select(F.sha2("bytes", 256).alias("key"), "bytes").dropDuplicates(["key"])
-    packed = distinct.mapInPandas(pack, "block string, keys array<string>, sizes array<long>, data binary")
-    with freed_shuffles(spark):
-        packed.write.option("compression", "zstd").bucketBy(shuffle_partitions(spark), "block").saveAsTable(table)
+    packed = rows.select(F.sha2("bytes", 256).alias("key"), "bytes").mapInPandas(pack, "block string, keys array<string>, sizes array<long>, data binary")
+    packed.write.option("compression", "zstd").bucketBy(shuffle_partitions(spark), "block").saveAsTable(table)
     try:
         blocks = spark.table(table)
-        samples = _ties(blocks.mapInPandas(sample, _SUFFIXES), "recurring-samples")
+        # Of equal texts only one is searched, found by keys so that no text is shuffled.
+        firsts = blocks.select("block", F.posexplode("keys").alias("at", "key")).groupBy("key").agg(F.min(F.struct("block", "at")).alias("first"))
+        firsts = materialize(firsts.groupBy("first.block").agg(F.collect_list("first.at").alias("firsts")), "distinct-texts")
+        searched = blocks.join(firsts, "block")
+        samples = _ties(searched.select("block", "sizes", "data", "firsts").mapInPandas(sample, _SUFFIXES), "recurring-samples")
         starts = _ties(blocks.join(samples, "block").select("block", "sizes", "data", "places").mapInPandas(tied, _SUFFIXES), "recurring-starts")
-        whole = blocks.join(starts, "block", "left").select("keys", "sizes", "data", "places")
+        whole = searched.join(starts, "block", "left").select("keys", "sizes", "data", "firsts", "places")
         results = materialize(whole.mapInPandas(cut, "key string, n_removed long, n_spans long, kept_sha256 string"), "kept-texts")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
