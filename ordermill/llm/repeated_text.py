@@ -37,6 +37,8 @@ COVER = (0, 1, 3, 7, 15, 31, 63, 90, 116, 127, 136, 181, 194, 204, 233, 238, 255
 BLOCK_BYTES = 2_000_000
 # Bytes of text per bucket of suffixes.
 BUCKET_BYTES = 32_000_000
+# Bytes of the short strings that choose a long string's buckets, and how many buckets those are.
+SHORT, SPLIT = 32, 8
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -68,11 +70,43 @@ def _places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, np.repeat(sizes, sizes) - place
 
 
-def _by_bucket(block: str, hashes: np.ndarray, places: np.ndarray, buckets: int) -> pd.DataFrame:
-    """Hashes and their places in the block, one row per bucket."""
-    bucket = (hashes >> np.uint64(40)) % np.uint64(buckets)
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of the ``width`` values from every place that has so many."""
+    n = len(values)
+    if n < width:
+        return values[:0]
+    padded = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[:n] = values
+    rows = padded.reshape(-1, width)
+    from_left = np.minimum.accumulate(rows, axis=1).ravel()
+    to_right = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(to_right[: n - width + 1], from_left[width - 1 : n])
+
+
+def _outermost(places: np.ndarray, reach: int) -> np.ndarray:
+    """True for the first and last of the ascending places in every ``reach`` bytes.
+
+    Strings of ``reach`` bytes that start at the other places cover nothing more.
+    """
+    edge = np.ones(len(places) + 1, bool)
+    cell = places // reach
+    edge[1:-1] = cell[1:] != cell[:-1]
+    return edge[:-1] | edge[1:]
+
+
+def _by_bucket(block: str, hashes: np.ndarray, places: np.ndarray, bucket: np.ndarray, reach: int) -> pd.DataFrame:
+    """Hashes and the steps between their places in the block, one row per bucket.
+
+    Of strings that recur inside the block one is sent, and of the others only
+    those that matter for what is covered.
+    """
+    sent = np.zeros(len(hashes), bool)
+    sent[np.unique(hashes, return_index=True)[1]] = True
+    others = np.flatnonzero(~sent)
+    sent[others[_outermost(places[others], reach)]] = True
+    hashes, places, bucket = hashes[sent], places[sent], bucket[sent].astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    hashes, places, bucket = hashes[order], places[order].astype("<u4"), bucket[order].astype(np.int64)
+    hashes, places, bucket = hashes[order], places[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket)) + 1
     first = bucket[np.concatenate([[0], cuts])] if len(bucket) else []
     return pd.DataFrame(
@@ -80,30 +114,35 @@ def _by_bucket(block: str, hashes: np.ndarray, places: np.ndarray, buckets: int)
             "bucket": np.asarray(first, np.int64),
             "block": block,
             "hashes": [h.tobytes() for h in np.split(hashes, cuts)] if len(bucket) else [],
-            "places": [p.tobytes() for p in np.split(places, cuts)] if len(bucket) else [],
+            "steps": [np.diff(p, prepend=0).astype("<u4").tobytes() for p in np.split(places, cuts)] if len(bucket) else [],
         }
     )
 
 
-_SUFFIXES = "bucket long, block string, hashes binary, places binary"
+_SUFFIXES = "bucket long, block string, hashes binary, steps binary"
 
 
-def _recurring(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sort one bucket and keep the places, by block, of hashes that occur more than once."""
-    hashes = np.concatenate([np.frombuffer(h, np.uint64) for h in rows["hashes"]])
-    sizes = np.array([len(p) // 4 for p in rows["places"]])
-    order = np.argsort(hashes)
-    tied = hashes[order][1:] == hashes[order][:-1]
-    again = np.zeros(len(hashes), bool)
-    again[order[1:][tied]] = True
-    again[order[:-1][tied]] = True
-    found = [np.frombuffer(p, "<u4")[a] for p, a in zip(rows["places"], np.split(again, np.cumsum(sizes)[:-1]))]
-    kept = [i for i, f in enumerate(found) if len(f)]
-    return pd.DataFrame({"block": rows["block"].to_numpy()[kept], "places": [found[i].tobytes() for i in kept]})
+def _ties(suffixes: DataFrame, reach: int, purpose: str) -> DataFrame:
+    """Places of strings that occur more than once, by block, as far as they matter for what is covered."""
 
+    def recurring(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.concatenate([np.frombuffer(h, np.uint64) for h in rows["hashes"]])
+        order = np.argsort(hashes)
+        tied = hashes[order][1:] == hashes[order][:-1]
+        again = np.zeros(len(hashes), bool)
+        again[order[1:][tied]] = True
+        again[order[:-1][tied]] = True
+        blocks, found, end = [], [], 0
+        for block, steps in zip(rows["block"], rows["steps"]):
+            places = np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
+            end += len(places)
+            places = places[again[end - len(places) : end]]
+            if len(places):
+                blocks.append(block)
+                found.append(places[_outermost(places, reach)].astype("<u4").tobytes())
+        return pd.DataFrame({"block": blocks, "places": found})
 
-def _ties(suffixes: DataFrame, purpose: str) -> DataFrame:
-    found = suffixes.groupBy("bucket").applyInPandas(_recurring, "block string, places binary")
+    found = suffixes.groupBy("bucket").applyInPandas(recurring, "block string, places binary")
     # A block's places are bounded by its bytes.
     return materialize(found.groupBy("block").agg(F.collect_list("places").alias("places")), purpose)
 
@@ -157,7 +196,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 place, left = _places(np.asarray(sizes))
                 searched = np.repeat(np.isin(np.arange(len(sizes)), firsts), sizes)
                 at = np.flatnonzero(searched & sampled[place % PERIOD] & (left >= sample_length))
-                yield _by_bucket(block, hashes[at], at, buckets)
+                yield _by_bucket(block, hashes[at], at, (hashes[at] >> np.uint64(40)) % np.uint64(buckets), PERIOD)
 
     def tied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,8 +206,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 before = _covered(size - 1 - _joined(places), size, PERIOD)[::-1]
                 _, left = _places(np.asarray(sizes))
                 at = np.flatnonzero(before & (left >= length))
-                hashes = window_hashes(np.frombuffer(data, np.uint8), length)
-                yield _by_bucket(block, hashes[at], at, buckets)
+                raw = np.frombuffer(data, np.uint8)
+                hashes = window_hashes(raw, length)[at]
+                # Neighbours mostly share their lowest short string, and so a few buckets.
+                shared = mix(_lowest(window_hashes(raw, SHORT), length - SHORT + 1)[at])
+                yield _by_bucket(block, hashes, at, ((shared >> np.uint64(8)) + hashes % np.uint64(SPLIT)) % np.uint64(buckets), length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,8 +233,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         firsts = blocks.select("block", F.posexplode("keys").alias("at", "key")).groupBy("key").agg(F.min(F.struct("block", "at")).alias("first"))
         firsts = materialize(firsts.groupBy("first.block").agg(F.collect_list("first.at").alias("firsts")), "distinct-texts")
         searched = blocks.join(firsts, "block")
-        samples = _ties(searched.select("block", "sizes", "data", "firsts").mapInPandas(sample, _SUFFIXES), "recurring-samples")
-        starts = _ties(blocks.join(samples, "block").select("block", "sizes", "data", "places").mapInPandas(tied, _SUFFIXES), "recurring-starts")
+        samples = _ties(searched.select("block", "sizes", "data", "firsts").mapInPandas(sample, _SUFFIXES), PERIOD, "recurring-samples")
+        starts = _ties(blocks.join(samples, "block").select("block", "sizes", "data", "places").mapInPandas(tied, _SUFFIXES), length, "recurring-starts")
         whole = searched.join(starts, "block", "left").select("keys", "sizes", "data", "firsts", "places")
         results = materialize(whole.mapInPandas(cut, "key string, n_removed long, n_spans long, kept_sha256 string"), "kept-texts")
     finally:
