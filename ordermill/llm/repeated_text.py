@@ -10,8 +10,11 @@ strings are sorted, one bucket of their hashes at a time, and those that occur
 once drop out.  The suffixes that start shortly before a recurring sample are
 then sorted in the same way by all their ``length`` bytes.
 
-A bucket is one task's work and holds a bounded share of all suffixes; texts
-stay in blocks of a bucketed table, so only hashes and places are shuffled.
+A bucket is one task's work; texts stay in blocks of a bucketed table, so only
+hashes and places are shuffled.  Neighbouring suffixes share a few buckets, so
+that their places pack well and most places inside a long repeat need not be
+reported.  A block sends a string that recurs in it about once, which keeps
+frequent passages small.
 Strings are compared by 64-bit hashes.
 """
 

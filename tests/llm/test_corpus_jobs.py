@@ -165,6 +165,20 @@ def test_repeated_passages(spark, corpus, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 5_000)
+    shared = [prose(40 + i, 120 + 40 * i) for i in range(4)]
+    texts = [prose(i, i % 60) + shared[i % 4][i % 90 :] + shared[i % 3] + prose(99 + i, 30) for i in range(60)]
+    data = [t.encode() for t in [*texts, texts[7], texts[7], "a" * 3000]]
+    seen = collections.Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    docs = spark.createDataFrame([(i, d.decode()) for i, d in enumerate(data)], "doc_id long, text string")
+    for r in repeated_text.remove_repeats(docs.repartition(4)).collect():
+        d = data[r["doc_id"]]
+        gone = {k for i in range(len(d) - 399) if seen[d[i : i + 400]] > 1 for k in range(i, i + 400)}
+        kept = bytes(b for k, b in enumerate(d) if k not in gone)
+        assert (r["n_removed"], r["kept_sha256"]) == (len(gone), hashlib.sha256(kept).hexdigest())
+
+
 def test_mix(spark, corpus, nothing):
     rows = [(i, prose(i, 5 + i % 40), f"s{min(i % 9, 5)}" if i % 11 else None) for i in range(900)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), keys=["doc_id", "source"]).collect()
