@@ -10,12 +10,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Rows sent to a Python worker at once hold about this many bytes.  Each task
+# keeps several copies of a batch, in Spark and in the worker.
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
 
 # Number of range buckets a dense numbering uses when the session gives no
 # shuffle partition count.
@@ -62,18 +67,23 @@ def scratch(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Delete the shuffle files of every query in the block as soon as that query ends.
 
     Otherwise they stay until Spark collects the plans, and the shuffles of
     all steps of a job lie on disk together.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
-    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    return _setting(spark, SHUFFLE_CLEANUP_KEY, "true")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -86,7 +96,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     if _scratch:
         _scratch[-1].append(path)
-    with freed_shuffles(df.sparkSession):
+    with freed_shuffles(df.sparkSession), _setting(df.sparkSession, ARROW_BATCH_KEY, str(ARROW_BATCH_BYTES)):
         df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
