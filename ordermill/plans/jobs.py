@@ -27,7 +27,7 @@ from ordermill.plans import migrations as M
 from ordermill.plans import render as R
 from ordermill.plans import reports as REP
 from ordermill.schema import MONEY_SUM
-from ordermill.session import fresh_folder, scratch
+from ordermill.session import fresh_folder, materialize, scratch, spread
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables, stream_path
 from ordermill.streaming import jobs as STREAM
@@ -129,7 +129,11 @@ def check_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    return S.accepted(S.prepare(read_staging(spark, folder)))
+    """Accepted rows with the columns the supplier jobs read, cleaned and written once."""
+    prepared = S.prepare(spread(read_staging(spark, folder), by="row_id")).select(
+        "row_id", "supplier_name", *SUP.RAW_ATTRIBUTES, "address", "town", "country", S.REASONS
+    )
+    return S.accepted(materialize(prepared, "supplier-rows"))
 
 
 def first_seen_suppliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,15 +169,15 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return L.migrate(read_staging(spark, folder)).orders
+    return L.load_orders(L.numbered_rows(read_staging(spark, folder)))
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return L.migrate(read_staging(spark, folder)).order_items
+    return L.load_order_items(L.numbered_rows(read_staging(spark, folder)))
 
 
 def load_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return L.migrate(read_staging(spark, folder)).invoices
+    return L.load_invoices(L.numbered_rows(read_staging(spark, folder)))
 
 
 # ---------------------------------------------------------------- joins and aggregates

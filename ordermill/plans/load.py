@@ -87,6 +87,13 @@ def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: Sequence[str],
     return dense_ids(with_supplier, list(order_by), "order_id", order_start)
 
 
+def numbered_rows(staging: DataFrame) -> DataFrame:
+    """Accepted rows of a fresh load with their supplier and order ids, from which each table is built."""
+    accepted = S.accepted(materialize(S.prepare(spread(staging, by="row_id")), "prepared-staging"))
+    names = SUP.first_seen_suppliers(accepted).select("supplier_name", "supplier_id")
+    return _keyed_rows(accepted, names, ROW_ORDER, 1)
+
+
 def load_orders(keyed: DataFrame) -> DataFrame:
     return conform_table(
         keyed.select(

@@ -9,10 +9,10 @@
   loaded again from scratch, so nothing is lost or written twice.
 * ``stream_conversion_errors``: failed conversions appended per batch to a
   Parquet sink, whose commit log gives exactly-once output.
-* ``stream_supplier_month_totals`` and ``stream_order_summary``: streaming
-  aggregations (no watermark, since an old month or order may still receive
-  rows) whose changed groups are merged into snapshot tables, rewriting only
-  the months or order-id ranges a batch touched.
+* ``stream_supplier_month_totals`` and ``stream_order_summary``: each
+  micro-batch is summed alone and added to a snapshot table, rewriting only the
+  months or order-id ranges it touched.  No group is held in streaming state,
+  and rows for an old month or order count whenever they arrive.
 """
 
 from __future__ import annotations
@@ -145,16 +145,18 @@ def stream_supplier_month_totals(
 ) -> DataFrame:
     """Monthly order counts and totals per supplier, kept current as order rows arrive."""
     orders = spark.readStream.schema(ORDERS).parquet(orders_source)
-    per_supplier = orders.groupBy("supplier_id", month_start("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("total_orders"), F.sum("order_total_amount").cast(MONEY_SUM).alias("order_total")
-    )
+
+    def per_supplier(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("supplier_id", month_start("order_date").alias("order_month")).agg(
+            F.count(F.lit(1)).alias("total_orders"), F.sum("order_total_amount").cast(MONEY_SUM).alias("order_total")
+        )
+
     table = SnapshotTable(
         spark, f"{root}/supplier_months", MONTH_STATE, ["supplier_id", "order_month"],
         part_of=F.date_format("order_month", "yyyy-MM"),
     )
     query = (
-        per_supplier.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: table.merge(batch, epoch))
+        orders.writeStream.foreachBatch(lambda batch, epoch: table.add(per_supplier(batch), epoch))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -193,14 +195,12 @@ def stream_order_summary(
     as one unverified group until its first invoice arrives.
     """
     invoices = spark.readStream.schema(INVOICES).parquet(invoices_source)
-    groups = AGG.invoice_groups(invoices)
     table = SnapshotTable(
         spark, f"{root}/invoice_groups", INVOICE_STATE, ["order_id", "invoice_reference"],
         part_of=F.floor(F.col("order_id") / F.lit(ORDER_ID_RANGE)),
     )
     query = (
-        groups.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: table.merge(batch, epoch))
+        invoices.writeStream.foreachBatch(lambda batch, epoch: table.add(AGG.invoice_groups(batch), epoch))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()

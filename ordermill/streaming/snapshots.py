@@ -1,13 +1,12 @@
-"""A keyed table kept current from a stream of updated rows.
+"""A table of running sums kept current from a stream.
 
-Each micro-batch brings the latest rows of the keys it touched (a streaming
-aggregation in update mode emits exactly those).  The table is split into
-parts by a column chosen so that one batch touches few parts (the month of an
-order, a range of order ids).  A batch rewrites only the parts it touches:
-their old rows without the updated keys, plus the new rows.  The list of
-current part folders is then recorded as a new version; readers take the last
-recorded version, so a batch that stops half way is never seen and a replayed
-batch is applied once.
+Each micro-batch brings its own sums per key, which are added to the ones held
+so far; nothing is kept in streaming state.  The table is split into parts by a
+column chosen so that one batch touches few parts (the month of an order, a
+range of order ids).  A batch rewrites only the parts it touches and then
+records their new folders under its epoch.  Readers take the last recorded
+folder of each part, so a batch that stops half way is never seen and a
+replayed batch is added once.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.session import materialize, scratch
+
 PART = "_part"
 VERSIONS = T.StructType(
     [
@@ -60,12 +61,11 @@ class SnapshotTable:
         return versions.agg(F.max("epoch")).first()[0]
 
     def _current_parts(self) -> DataFrame | None:
-        """(part, path) of the latest version; one row per part, so bounded by the part count."""
+        """(part, path) of each part's last recorded folder."""
         versions = self._versions()
         if versions is None:
             return None
-        latest = versions.agg(F.max("epoch").alias("epoch"))
-        return versions.join(latest, "epoch").select("part", "path")
+        return versions.groupBy("part").agg(F.max_by("path", "epoch").alias("path"))
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -77,26 +77,25 @@ class SnapshotTable:
         paths = [] if parts is None else [r["path"] for r in parts.collect()]
         return self._read_paths(paths)
 
-    def merge(self, updates: DataFrame, epoch: int) -> None:
-        """Replace the rows of the updated keys; a batch already applied is skipped."""
+    def add(self, sums: DataFrame, epoch: int) -> None:
+        """Add a batch's sums to those of the same keys; a batch already added is skipped."""
         latest = self._latest_epoch()
         if latest is not None and latest >= epoch:
             return
-        tagged = updates.select(*self.schema.fieldNames()).withColumn(PART, self.part_of)
-        touched = {r[PART] for r in tagged.select(PART).distinct().collect()}
-        current = {} if latest is None else {r["part"]: r["path"] for r in self._current_parts().collect()}
-        old = self._read_paths([current[p] for p in touched if p in current])
-        changed = tagged.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-        same_key = [old[k].eqNullSafe(changed[f"_new_{k}"]) for k in self.keys]
-        kept = old.join(changed, same_key, "left_anti")
-        folder = f"{self.root}/v-{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        (
-            kept.withColumn(PART, self.part_of)
-            .unionByName(tagged)
-            .write.partitionBy(PART)
-            .parquet(folder)
-        )
-        written = {p: f"{folder}/{PART}={p}" for p in touched}
-        current.update(written)
-        record = self.spark.createDataFrame([(epoch, p, path) for p, path in current.items()], VERSIONS)
+        with scratch(self.spark):
+            new = materialize(sums.select(*self.schema.fieldNames()).withColumn(PART, self.part_of), "batch-sums")
+            touched = [r[PART] for r in new.select(PART).distinct().collect()]
+            if not touched:
+                return
+            held = [] if latest is None else self._current_parts().where(F.col("part").isin(touched)).collect()
+            values = [f for f in self.schema.fields if f.name not in self.keys]
+            total = (
+                self._read_paths([r["path"] for r in held])
+                .unionByName(new.drop(PART))
+                .groupBy(*self.keys)
+                .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
+            )
+            folder = f"{self.root}/v-{epoch:012d}-{uuid.uuid4().hex[:8]}"
+            total.withColumn(PART, self.part_of).write.partitionBy(PART).parquet(folder)
+        record = self.spark.createDataFrame([(epoch, p, f"{folder}/{PART}={p}") for p in touched], VERSIONS)
         record.coalesce(1).write.json(f"{self.root}/_versions/{uuid.uuid4().hex}")

@@ -125,10 +125,10 @@ def test_snapshot_rewrites_only_touched_parts(spark):
 
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
     table = SnapshotTable(spark, fresh("snap"), schema, ["k"], part_of=F.floor(F.col("k") / 10))
-    table.merge(spark.createDataFrame([(1, 1), (15, 1), (25, 1)], schema), 0)
-    table.merge(spark.createDataFrame([(15, 2), (16, 1)], schema), 1)
-    table.merge(spark.createDataFrame([(15, 9)], schema), 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (15, 2), (16, 1), (25, 1)]
+    table.add(spark.createDataFrame([(1, 1), (15, 1), (25, 1)], schema), 0)
+    table.add(spark.createDataFrame([(15, 2), (16, 1)], schema), 1)
+    table.add(spark.createDataFrame([(15, 9)], schema), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (15, 3), (16, 1), (25, 1)]
     parts = {r["part"]: r["path"] for r in table._current_parts().collect()}
     assert "v-000000000000" in parts["0"] and "v-000000000001" in parts["1"] and "v-000000000000" in parts["2"]
 
@@ -172,3 +172,22 @@ def test_a_recorded_load_with_a_missing_table_is_an_error(spark):
     store.publish({"orders": spark.createDataFrame([], TABLES["orders"])})
     with pytest.raises(AnalysisException):
         store.read("suppliers")
+
+
+def test_summaries_stay_current_over_three_landings(spark):
+    """Late rows for an old month, and an order whose first invoice arrives in the last landing."""
+    from ordermill.operators import aggregates as AGG
+    from ordermill.plans import reports as REP
+
+    loaded = L.migrate(staging(spark, GOLDEN))
+    orders_in, invoices_in, months, summary = (fresh(p) for p in ("orders-in", "invoices-in", "months", "summary"))
+    # Order 1 lands after order 2 of the same month and supplier; invoice 4 is the first of order 5.
+    for order_ids, invoice_ids in (((2, 3), (1,)), ((4, 5), (2, 3)), ((1,), (4,))):
+        loaded.orders.where(loaded.orders.order_id.isin(*order_ids)).write.mode("append").parquet(orders_in)
+        loaded.invoices.where(loaded.invoices.invoice_id.isin(*invoice_ids)).write.mode("append").parquet(invoices_in)
+        totals = STREAM.stream_supplier_month_totals(spark, orders_in, loaded.suppliers, months)
+        expected = AGG.supplier_month_totals(spark.read.parquet(orders_in), loaded.suppliers)
+        assert sorted(map(str, totals.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+        report = STREAM.stream_order_summary(spark, invoices_in, loaded.orders, loaded.suppliers, summary)
+        expected = REP.order_summary_report(loaded.orders, loaded.suppliers, spark.read.parquet(invoices_in))
+        assert sorted(map(str, report.collect())) == sorted(map(str, expected.collect()))
