@@ -13,8 +13,8 @@ then sorted in the same way by all their ``length`` bytes.
 A bucket is one task's work; texts stay in blocks of a bucketed table, so only
 hashes and places are shuffled.  Neighbouring suffixes share a few buckets, so
 that their places pack well and most places inside a long repeat need not be
-reported.  A block sends a string that recurs in it about once, which keeps
-frequent passages small.
+reported.  Strings that recur within a block are tied there; one of each is
+sent to find its ties with other blocks, which keeps frequent passages small.
 Strings are compared by 64-bit hashes.
 """
 
@@ -100,16 +100,19 @@ def _outermost(places: np.ndarray, reach: int) -> np.ndarray:
 def _by_bucket(block: str, hashes: np.ndarray, places: np.ndarray, bucket: np.ndarray, reach: int) -> pd.DataFrame:
     """Hashes and the steps between their places in the block, one row per bucket.
 
-    Of strings that recur inside the block one is sent, and of the others only
-    those that matter for what is covered.
+    Every distinct string is sent once, so that other blocks find it.  Strings
+    that recur inside the block are marked as tied, and of all their places
+    those are sent that matter for what is covered.
     """
+    _, first, string, copies = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    tied = copies[string] > 1
     sent = np.zeros(len(hashes), bool)
-    sent[np.unique(hashes, return_index=True)[1]] = True
-    others = np.flatnonzero(~sent)
-    sent[others[_outermost(places[others], reach)]] = True
-    hashes, places, bucket = hashes[sent], places[sent], bucket[sent].astype(np.int64)
+    sent[first] = True
+    recurring = np.flatnonzero(tied)
+    sent[recurring[_outermost(places[recurring], reach)]] = True
+    hashes, places, tied, bucket = hashes[sent], places[sent], tied[sent], bucket[sent].astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    hashes, places, bucket = hashes[order], places[order], bucket[order]
+    hashes, places, tied, bucket = hashes[order], places[order], tied[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket)) + 1
     first = bucket[np.concatenate([[0], cuts])] if len(bucket) else []
     return pd.DataFrame(
@@ -118,11 +121,12 @@ def _by_bucket(block: str, hashes: np.ndarray, places: np.ndarray, bucket: np.nd
             "block": block,
             "hashes": [h.tobytes() for h in np.split(hashes, cuts)] if len(bucket) else [],
             "steps": [np.diff(p, prepend=0).astype("<u4").tobytes() for p in np.split(places, cuts)] if len(bucket) else [],
+            "tied": [np.packbits(t).tobytes() for t in np.split(tied, cuts)] if len(bucket) else [],
         }
     )
 
 
-_SUFFIXES = "bucket long, block string, hashes binary, steps binary"
+_SUFFIXES = "bucket long, block string, hashes binary, steps binary, tied binary"
 
 
 def _ties(suffixes: DataFrame, reach: int, purpose: str) -> DataFrame:
@@ -136,10 +140,11 @@ def _ties(suffixes: DataFrame, reach: int, purpose: str) -> DataFrame:
         again[order[1:][tied]] = True
         again[order[:-1][tied]] = True
         blocks, found, end = [], [], 0
-        for block, steps in zip(rows["block"], rows["steps"]):
+        for block, steps, in_block in zip(rows["block"], rows["steps"], rows["tied"]):
             places = np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
             end += len(places)
-            places = places[again[end - len(places) : end]]
+            known = np.unpackbits(np.frombuffer(in_block, np.uint8), count=len(places)).astype(bool)
+            places = places[again[end - len(places) : end] | known]
             if len(places):
                 blocks.append(block)
                 found.append(places[_outermost(places, reach)].astype("<u4").tobytes())

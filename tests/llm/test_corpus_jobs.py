@@ -179,6 +179,21 @@ def test_repeated_passages_over_many_blocks(spark, monkeypatch):
         assert (r["n_removed"], r["kept_sha256"]) == (len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_repeated_passages_of_overlapping_near_copies_in_one_block(spark):
+    data = []
+    for n in range(12):
+        whole = prose(200 + n, 700)[:3000]
+        first = 1000 + 31 * n
+        data += [(whole[:at] + "#" + whole[at + 1 :]).encode() for at in (first, first + 100 + 25 * n)] + [whole.encode()]
+    seen = collections.Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    docs = spark.createDataFrame([(i, d.decode()) for i, d in enumerate(data)], "doc_id long, text string").coalesce(1)
+    for r in repeated_text.remove_repeats(docs).collect():
+        d = data[r["doc_id"]]
+        gone = {k for i in range(len(d) - 399) if seen[d[i : i + 400]] > 1 for k in range(i, i + 400)}
+        kept = bytes(b for k, b in enumerate(d) if k not in gone)
+        assert (r["n_removed"], r["kept_sha256"]) == (len(gone), hashlib.sha256(kept).hexdigest())
+
+
 def test_mix(spark, corpus, nothing):
     rows = [(i, prose(i, 5 + i % 40), f"s{min(i % 9, 5)}" if i % 11 else None) for i in range(900)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), keys=["doc_id", "source"]).collect()
