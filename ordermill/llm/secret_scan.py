@@ -25,8 +25,6 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 # Characters told apart; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Documents, about, from which labelled samples are taken.
-SAMPLE_DOCUMENTS = 20_000
 # Weight of a character's own frequency, in occurrences of the one before it.
 BACKOFF = 5.0
 # Log-likelihood ratio per character from which a string counts as random.
@@ -63,10 +61,9 @@ def pattern_spans(text: Column) -> Column:
     )
 
 
-def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``value`` and ``secret`` from about ``documents`` documents: what the patterns find, and ordinary identifiers."""
-    share = min(1.0, documents / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)).select(F.col(text_col).alias("text"))
+def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``value`` and ``secret`` from all documents: what the patterns find, and ordinary identifiers."""
+    sample = docs.select(F.col(text_col).alias("text"))
     secret = F.concat(
         F.filter(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(2)), lambda v: F.length(v) >= ASSIGNED_CHARS),
         F.regexp_extract_all("text", F.lit(ACCESS_KEY), F.lit(0)),
@@ -89,13 +86,15 @@ def transition_ratios(samples: DataFrame) -> Column:
     """A constant array with the log ratio of each transition's chances in random and ordinary strings.
 
     It has one number per pair of symbols, so it passes the driver whole.
+    Equal strings are counted first and taken apart once.
     """
     n = len(ALPHABET) + 1
     places = F.sequence(F.lit(1), F.length("value") - 1)
     counts = (
         samples.where(F.length("value") > 1)
-        .select("secret", F.explode(F.transform(places, lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair"))
-        .groupBy("secret", "pair").count()
+        .groupBy("secret", "value").agg(F.count(F.lit(1)).alias("n"))
+        .select("secret", "n", F.explode(F.transform(places, lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair"))
+        .groupBy("secret", "pair").agg(F.sum("n").alias("count"))
         .select("secret", _symbol(F.substring("pair", 1, 1)).alias("a"), _symbol(F.substring("pair", 2, 1)).alias("b"), "count")
         .groupBy("secret", "a", "b").agg(F.sum("count").alias("count"))
         .collect()

@@ -148,6 +148,14 @@ def test_secrets(spark, corpus, nothing):
     assert secret_scan.scan_secrets(nothing, secret_scan.labelled_samples(nothing)).count() == 0
 
 
+def test_secret_samples_come_from_all_documents(spark):
+    """The one key, made up for this test, counts however many documents surround it."""
+    text = F.when(F.col("id") % 10_000 == 0, "password: abcd1234efgh").otherwise("ordinary")
+    samples = secret_scan.labelled_samples(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert samples.where("secret").count() == 6
+    assert samples.where("value = 'ordinary'").count() == 59_994
+
+
 def test_repeated_passages(spark, corpus, nothing):
     shared = prose(8, 110)
     assert len(shared) > 420
