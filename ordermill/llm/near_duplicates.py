@@ -11,9 +11,11 @@ coordinate are thrown at again up to a later rank.  Two documents agree in a
 coordinate with a chance equal to their weighted Jaccard similarity.
 
 Bands of coordinates are then joined.  Documents with equal words are first
-reduced to one.  In a bucket every document is paired with one hub, never with
-all others; pairs are verified on the whole texts; and in a second pass, with
-other hubs, only buckets whose documents are not yet linked are paired again.
+reduced to one.  In a bucket every document is paired with one hub, and pairs
+are verified on the whole texts.  A hub is then done with its bucket.  While
+documents of different groups are left in a bucket, they are paired with more
+hubs, so in the end every two documents of a bucket are in one group or have
+been compared.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares no band with a chance of 0.00007.
 BANDS, ROWS = 24, 5
-PASSES = 2
+# From pass to pass a bucket gets so many times more hubs.
+MORE_HUBS = 16
 _TO_UNIT = 2.0**-53
 
 
@@ -117,20 +120,33 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _hub_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Each document of a bucket with the bucket's hub: the smallest id, later one drawn per bucket."""
-    hub = F.min("id") if turn == 0 else F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn)))
-    hubs = buckets.groupBy("bucket").agg(hub.alias("b"))
-    return buckets.join(hubs, "bucket").where("id <> b")
+def _with_hubs(buckets: DataFrame, drawn: int) -> DataFrame:
+    """The buckets that hold several classes, with their hubs marked: the smallest id and about ``drawn`` others."""
+    mixed = (
+        buckets.groupBy("bucket")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low <> high")
+    )
+    hub = (F.col("id") == F.col("first")) | (F.pmod(F.xxhash64("id", "bucket", F.lit(drawn)), F.col("n")) < drawn)
+    return buckets.join(mixed, "bucket").select("id", "bucket", "class", hub.alias("hub"))
+
+
+def _hub_pairs(marked: DataFrame) -> DataFrame:
+    """Each document of a bucket with the bucket's hubs of other classes, every pair once."""
+    hubs = marked.where("hub").select("bucket", F.col("id").alias("b"), F.col("class").alias("b_class"))
+    pairs = marked.join(hubs, "bucket").where("class <> b_class and (not hub or id > b)")
+    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``class_id`` (smallest id of its group) and ``n_links``.
 
     ``n_links`` counts the verified links of the document's words to different
-    ones.  Texts with equal words are always one class.  Null texts and texts
-    without words are a class each, keeping their id.  Null ids come back with
-    a null class.  ``id_col`` may be any sortable column, struct columns too.
+    ones; documents already known to be in one group are not compared, so it is
+    not the number of all similar documents.  Texts with equal words are always
+    one class.  Null texts and texts without words are a class each, keeping
+    their id.  Null ids come back with a null class.  ``id_col`` may be any
+    sortable column, struct columns too.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -144,22 +160,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = materialize(
         rows.join(involved, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "texts"
     )
-    links = None
-    classes = None
-    for turn in range(PASSES):
-        if classes is None:
-            pairs = _hub_pairs(buckets, turn)
-        else:
-            named = buckets.join(classes, buckets["id"] == classes["node"], "left").select(
-                "id", "bucket", F.coalesce("component", "id").alias("class")
-            )
-            mixed = named.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-            unsettled = named.join(mixed.select("bucket"), "bucket")
-            hubs = unsettled.groupBy("bucket").agg(
-                F.min_by(F.struct(F.col("id").alias("b"), F.col("class").alias("b_class")), F.xxhash64("id", "bucket", F.lit(turn))).alias("hub")
-            )
-            pairs = unsettled.join(hubs, "bucket").select("id", "class", "hub.*").where("class <> b_class")
-        pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+    marked = materialize(_with_hubs(buckets.withColumn("class", F.col("id")), 0), "hubs")
+    links, drawn = None, 1
+    while links is None or not marked.isEmpty():
+        pairs = _hub_pairs(marked)
         compared = (
             pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
@@ -167,6 +171,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = materialize(compared.mapInPandas(_similar, f"a {id_type}, b {id_type}"), "similar")
         links = found if links is None else links.union(found)
         classes = connected_components(links)
+        drawn *= MORE_HUBS
+        rest = marked.where("not hub").select("id", "bucket").join(classes.withColumnRenamed("node", "id"), "id", "left")
+        marked = materialize(_with_hubs(rest.select("id", "bucket", F.coalesce("component", "id").alias("class")), drawn), "hubs")
     ends = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     by_words = (
         distinct.select("words", F.col("id").alias("node"))

@@ -51,6 +51,33 @@ def test_near_duplicates(corpus):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 1, 4, 5, 6, 7]
 
 
+def test_near_duplicates_among_many_documents_of_one_template(spark):
+    """Most documents are less than 0.8 similar, so no few of them lead to all the pairs that are."""
+    template, texts = prose(30, 400).split(), []
+    for pair in range(80):
+        draw = random.Random(pair)
+        places = draw.sample(range(2, 398, 5), 10)
+        for own in (places[2:6], places[6:]):
+            words = list(template)
+            for at in places[:2]:
+                words[at] = f"pair{pair}at{at}"
+            for at in own:
+                words[at] = f"own{len(texts)}at{at}"
+            texts.append(" ".join(words))
+    draw.shuffle(texts)
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(shingles[a] & shingles[b])
+            if both >= 0.8 * (len(shingles[a]) + len(shingles[b]) - both):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(3)
     a = draw.integers(1, 2**63, 500).astype(np.uint64)
