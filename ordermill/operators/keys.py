@@ -2,18 +2,23 @@
 
 A global ``row_number()`` funnels every row through one task, and
 ``monotonically_increasing_id`` alone is neither dense nor stable across
-partitionings.  Here rows are range-partitioned on the ordering key (Spark
-samples the key, so buckets stay balanced whatever the gaps in it), sorted
-inside each bucket and given their position within it.  After the frame is
-written to the shared work folder, a per-bucket row count (one row per
-bucket) becomes a running offset that is broadcast back.  The ids depend only
-on the ordering key, never on how Spark happened to split the input, and a
-lost executor re-reads its bucket from the written files.
+partitionings.  ``number_along`` instead cuts an integer order key into
+segments of bounded width, so that no segment holds more than so many rows
+whatever the gaps in the key.  A small aggregate counts the rows of every
+segment, its running sum gives each segment its first id, and one window per
+segment numbers the rows inside it.  Several ids can be given in that one
+window: each counts only the rows that meet its own condition, which is how
+items and invoices get their ids from the order of their orders.
+
+``dense_ids`` takes any order (texts, descending columns) at the price of a
+range partitioning and a written copy.
+
+Ids depend only on the ordering key, never on how Spark split the input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +28,14 @@ from ordermill.session import materialize, shuffle_partitions
 _BUCKET = "_id_bucket"
 _POSITION = "_id_position"
 _OFFSET = "_id_offset"
+_SEGMENT = "_id_segment"
+_PLACE = "_id_place"
+
+# Rows of one segment at most, and segments per shuffle partition aimed at for smaller inputs.
+SEGMENT_ROWS = 1 << 20
+SEGMENTS_PER_PARTITION = 4
+# Segments whose first ids are broadcast; an order key with more gaps than that is numbered densely first.
+MAX_SEGMENTS = 250_000
 
 
 def dense_ids(
@@ -65,6 +78,48 @@ def dense_ids(
     )
 
 
+def number_along(
+    df: DataFrame, order_by: Sequence[str], ids: Mapping[str, tuple[Column | None, int]]
+) -> DataFrame:
+    """Number the rows of ``df`` by several counts along one order.
+
+    ``order_by`` ends in an integer column that is unique among equal values
+    of the columns before it.  ``ids`` maps each new column to a condition and
+    a first id: rows that meet the condition (all, for None) get that id and
+    the following ones, other rows get NULL.  ``df`` is read twice, so it
+    should be a stored frame.
+    """
+    *groups, key = order_by
+    rows, low, high = df.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+    aimed = -(-rows // (SEGMENTS_PER_PARTITION * shuffle_partitions(df.sparkSession)))
+    width = max(1, min(SEGMENT_ROWS, aimed))
+
+    def cut(frame: DataFrame, by: str) -> DataFrame:
+        return frame.withColumn(_SEGMENT, F.floor(F.col(by) / F.lit(width)))
+
+    segmented = cut(df, key)
+    few = not rows or key == _PLACE or (not groups and (high - low) // width < MAX_SEGMENTS)
+    if not few and segmented.select(*groups, _SEGMENT).distinct().count() > MAX_SEGMENTS:
+        placed = dense_ids(df, order_by, _PLACE)
+        return number_along(placed, [_PLACE], ids).drop(_PLACE)
+
+    met = {name: F.lit(True) if condition is None else condition for name, (condition, _) in ids.items()}
+    place = [*groups, _SEGMENT]
+    sizes = segmented.groupBy(*place).agg(*[F.count_if(c).alias(name) for name, c in met.items()])
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select(
+        *[F.col(c).alias(f"_at_{c}") for c in place],
+        *[(F.coalesce(F.sum(name).over(before), F.lit(0)) + F.lit(ids[name][1])).alias(f"_first_{name}") for name in ids],
+    )
+    inside = Window.partitionBy(*place).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = segmented.select("*", *[F.count_if(c).over(inside).alias(f"_count_{name}") for name, c in met.items()])
+    joined = counted.join(F.broadcast(firsts), [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in place])
+    return joined.select(
+        *df.columns,
+        *[F.when(c, F.col(f"_first_{name}") + F.col(f"_count_{name}") - 1).cast("long").alias(name) for name, c in met.items()],
+    )
+
+
 def max_key(df: DataFrame, column: str) -> int:
     """The largest value of a key column, 0 when the frame is empty."""
     value = df.agg(F.max(column)).first()[0]

@@ -8,6 +8,8 @@ are formed, so an invalid row never creates a supplier.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,10 +78,10 @@ def rejected(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.size(REASONS) > 0)
 
 
-def staging_rejects(prepared: DataFrame) -> DataFrame:
-    """One row per staging row a load sets aside, with every rule it breaks."""
+def staging_rejects(prepared: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per staging row a load sets aside, with every rule it breaks and the columns to keep."""
     # A filter on the reasons would be pushed down and clean every row twice.
-    row = F.array(F.struct("row_id", REASONS))
+    row = F.array(F.struct("row_id", REASONS, *keep))
     return prepared.select(F.inline(F.filter(row, lambda r: F.size(r[REASONS]) > 0)))
 
 
@@ -160,6 +162,6 @@ def failures(staging: DataFrame) -> Column:
     )
 
 
-def conversion_errors(staging: DataFrame) -> DataFrame:
-    """Every value a load fails to convert, rejected rows included."""
-    return staging.select("row_id", F.inline(failures(staging)))
+def conversion_errors(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every value a load fails to convert, rejected rows included, with the columns to keep."""
+    return staging.select("row_id", F.inline(failures(staging)), *keep)

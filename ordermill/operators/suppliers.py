@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.operators.joins import lookup
-from ordermill.operators.keys import dense_ids, max_key
+from ordermill.operators.keys import max_key, number_along
+from ordermill.session import materialize
 
 ATTRIBUTES = ("contact_name", "address", "town", "country", "contact_number", "email")
 # Raw staging columns compared by discarded_supplier_attributes, in report order.
@@ -70,43 +71,46 @@ def candidates(accepted: DataFrame, order_by: Sequence[str] = ("row_id",)) -> Da
 
 
 def number_suppliers(cands: DataFrame, order_by: Sequence[str] = ("row_id",), start: int = 1) -> DataFrame:
-    """Suppliers table rows numbered in order of each name's first row."""
-    numbered = dense_ids(cands, list(order_by), "supplier_id", start)
-    return numbered.select("supplier_id", "supplier_name", *ATTRIBUTES)
+    """Suppliers table rows numbered in order of each name's first row, followed by the order's other columns."""
+    stored = materialize(cands, "new-suppliers")
+    numbered = number_along(stored, list(order_by), {"supplier_id": (None, start)})
+    return numbered.select("supplier_id", "supplier_name", *ATTRIBUTES, *[c for c in order_by if c != "row_id"])
 
 
-def first_seen_suppliers(accepted: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:
+def first_seen_suppliers(accepted: DataFrame) -> DataFrame:
     """The suppliers table of a fresh load."""
-    return number_suppliers(candidates(accepted, order_by), order_by)
+    return number_suppliers(candidates(accepted))
 
 
-def held_names(suppliers: DataFrame) -> DataFrame:
-    """Each known supplier name with how many suppliers hold it and the lowest id."""
-    return suppliers.groupBy("supplier_name").agg(
-        F.count(F.lit(1)).alias("holders"), F.min("supplier_id").alias("supplier_id")
-    )
-
+def known_names(used: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The used names that known suppliers hold, with the id of each.
 
-def ensure_unique_names(used: DataFrame, suppliers: DataFrame) -> None:
-    """Fail when a name in ``used`` is held by two or more suppliers."""
-    doubled = held_names(suppliers).where(F.col("holders") > 1).select("supplier_name")
-    clash = doubled.join(used.select("supplier_name").distinct(), "supplier_name", "left_semi").limit(1).collect()
-    if clash:
-        raise DuplicateSupplierNameError(
-            f"supplier name {clash[0]['supplier_name']!r} is held by more than one supplier"
-        )
+    ``used`` has each name once.  While the used names are few, they are sent
+    to the known suppliers, which are scanned where they lie and never
+    shuffled; only the suppliers found are grouped.  Raises
+    :class:`DuplicateSupplierNameError` when two suppliers hold a used name.
+    """
+    known = suppliers.select("supplier_name", "supplier_id")
+    found = lookup(known, used.select("supplier_name"), "supplier_name", "left_semi", unique_facts=True)
+    held = found.groupBy("supplier_name").agg(F.count(F.lit(1)).alias("holders"), F.min("supplier_id").alias("supplier_id"))
+    held = materialize(held, "known-suppliers")
+    clash = held.where(F.col("holders") > 1).first()
+    if clash is not None:
+        raise DuplicateSupplierNameError(f"supplier name {clash['supplier_name']!r} is held by more than one supplier")
+    return held.select("supplier_name", "supplier_id")
 
 
 def merge_suppliers(cands: DataFrame, existing: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:
     """Candidates whose exact name no known supplier holds, numbered after the largest known id."""
-    unknown = cands.join(existing.select("supplier_name"), "supplier_name", "left_anti")
+    names = cands.select("supplier_name")
+    held = lookup(existing.select("supplier_name"), names, "supplier_name", "left_semi", unique_facts=True).distinct()
+    unknown = lookup(cands, held, "supplier_name", "left_anti", unique_facts=True)
     return number_suppliers(unknown, order_by, max_key(existing, "supplier_id") + 1)
 
 
 def resolve_supplier_ids(accepted: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each accepted row's known supplier id by exact name, NULL when unknown."""
-    ensure_unique_names(accepted, suppliers)
-    ids = held_names(suppliers).select("supplier_name", "supplier_id")
+    ids = known_names(accepted.select("supplier_name").distinct(), suppliers)
     return lookup(accepted.select("row_id", "supplier_name"), ids, "supplier_name", "left", salt_by="row_id")
 
 

@@ -26,8 +26,8 @@ from ordermill.plans import load as L
 from ordermill.plans import migrations as M
 from ordermill.plans import render as R
 from ordermill.plans import reports as REP
-from ordermill.schema import MONEY_SUM
-from ordermill.session import fresh_folder, materialize, scratch, spread
+from ordermill.schema import LINKED_TABLES, MONEY_SUM
+from ordermill.session import fresh_folder, materialize, spread
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables, stream_path
 from ordermill.streaming import jobs as STREAM
@@ -331,9 +331,7 @@ def load_summary(spark: SparkSession, store: LoadStore) -> DataFrame:
 def publish_fresh_load(spark: SparkSession, folder: str, on_invalid: str = "quarantine") -> LoadStore:
     """Load the staging table of ``folder`` into a new store and publish it."""
     store = LoadStore(spark, fresh_folder(spark, "load"))
-    with scratch(spark):
-        output = L.migrate(read_staging(spark, folder), on_invalid=on_invalid)
-        store.publish(output.as_dict())
+    M.load_into(store, read_staging(spark, folder), on_invalid=on_invalid)
     return store
 
 
@@ -381,6 +379,32 @@ def migrate_batches_in_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("suppliers")
 
 
+def tables_after_each_file(spark: SparkSession, folder: str) -> DataFrame:
+    """What the tables held after the load of each landing file."""
+    store = M.migrate_batches_in_sequence(spark, read_staging(spark, folder), fresh_folder(spark, "by-file"))
+    return M.tables_after_each_file(store)
+
+
+def migrate_concurrently(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that two loads running at the same time brought into the same tables."""
+    return M.loaded_lines(M.migrate_concurrently(spark, read_staging(spark, folder), fresh_folder(spark, "two-loads")))
+
+
+def compact_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the tables of many small loads, one of them stopped, into few files, and count the files."""
+    staging = read_staging(spark, folder)
+    store = M.migrate_batches_in_sequence(spark, staging, fresh_folder(spark, "upkeep"))
+    M.stopped_load(store, staging)
+    before = {t: store.file_count(t) for t in LINKED_TABLES}
+    store.compact()
+    store.remove_leftovers()
+    files = spark.createDataFrame(
+        [(t, before[t], store.file_count(t)) for t in LINKED_TABLES], "table_name string, files_before long, files_after long"
+    )
+    summary = load_summary(spark, store).withColumnRenamed("rows_written", "rows_kept")
+    return summary.join(F.broadcast(files), "table_name")
+
+
 # ---------------------------------------------------------------- streaming
 
 

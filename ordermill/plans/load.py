@@ -2,40 +2,42 @@
 
 Plan of one load:
 
-1. ``prepare`` cleans every value and lists the rules each row breaks (narrow),
+1. ``clean`` converts every value and lists the rules each row breaks (narrow),
    and the result is written once to the work root; every later step reads
    only the columns it needs from it.
 2. Rejected rows are set aside; conversion errors are listed for all rows.
 3. Suppliers: one row per exact name from its first accepted row (a
    partial-aggregating ``groupBy``), known names reused, new ones numbered
    after the largest known id.
-4. Each accepted row gets its supplier id (size-checked broadcast or salted
-   join) and its order id (dense numbering in landing order, checkpointed).
-5. Items and invoices are filters of that checkpointed frame, numbered the same
-   way, so they never join back to find their order.
+4. One pass along the arrival order gives every accepted row its order id and,
+   where it has an item or an invoice, their ids too.  With its supplier id
+   (size-checked broadcast or salted join) the row is written once.
+5. Orders, items and invoices are projections of that written frame.
 
 Every staging row becomes its own order; a load never merges rows with equal
 references, and running it again appends the orders once more.
+
+Staging with a column ``load_no`` (1, 2, ...) is loaded as so many loads in a
+row, each appending to the tables left by those before it, in the same pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators import staging as S
 from ordermill.operators import suppliers as SUP
 from ordermill.operators.joins import lookup
-from ordermill.operators.keys import dense_ids, max_key
-from ordermill.schema import PRIMARY_KEYS, conform_table
+from ordermill.operators.keys import max_key, number_along
+from ordermill.schema import LINKED_TABLES, PRIMARY_KEYS, conform_table
 from ordermill.session import materialize, spread
+from ordermill.sources.store import LOAD_NO
 from ordermill.sources.tables import Tables
 
-ROW_ORDER = ("row_id",)
-
 
 class RejectedRowsError(ValueError):
     """A load without quarantine met an invalid staging row."""
@@ -43,32 +45,55 @@ class RejectedRowsError(ValueError):
 
 @dataclass(frozen=True)
 class LoadOutput:
-    suppliers: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    invoices: DataFrame
-    rejects: DataFrame
-    errors: DataFrame
-    new_suppliers: DataFrame
-    order_rows: DataFrame
-
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "suppliers": self.new_suppliers,
-            "orders": self.orders,
-            "order_items": self.order_items,
-            "invoices": self.invoices,
-            "rejects": self.rejects,
-            "errors": self.errors,
-            "order_rows": self.order_rows,
-        }
-
-
-def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: Sequence[str], order_start: int) -> DataFrame:
-    """Accepted rows with their supplier id and order id, checkpointed once."""
-    keys = list(order_by) if "row_id" in order_by else [*order_by, "row_id"]
+    """What a load adds (``added``, with ``load_no``), its loads, and the suppliers it appends to."""
+
+    added: Mapping[str, DataFrame]
+    loads: DataFrame
+    known_suppliers: DataFrame | None = None
+
+    def _table(self, name: str) -> DataFrame:
+        return self.added[name].drop(LOAD_NO)
+
+    @property
+    def suppliers(self) -> DataFrame:
+        """All suppliers after the load, known ones included."""
+        new = self._table("suppliers")
+        return new if self.known_suppliers is None else conform_table(self.known_suppliers, "suppliers").unionByName(new)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._table("orders")
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self._table("order_items")
+
+    @property
+    def invoices(self) -> DataFrame:
+        return self._table("invoices")
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self._table("rejects")
+
+    @property
+    def errors(self) -> DataFrame:
+        return self._table("errors")
+
+    @property
+    def order_rows(self) -> DataFrame:
+        return self._table("order_rows")
+
+
+def clean(staging: DataFrame) -> DataFrame:
+    """Staging rows (empty text already NULL) with converted values and broken rules, written once."""
+    return materialize(S.prepare(spread(staging, by="row_id")), "prepared-staging")
+
+
+def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: list[str], starts: Mapping[str, int]) -> DataFrame:
+    """Accepted rows with the ids of their supplier, order, item and invoice, written once."""
     rows = accepted.select(
-        *keys,
+        *order_by,
         "supplier_name",
         "clean_order_ref",
         "order_day",
@@ -83,60 +108,125 @@ def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: Sequence[str],
         "invoice_value",
         "invoice_description",
     )
-    with_supplier = lookup(rows, names, "supplier_name", salt_by="row_id")
-    return dense_ids(with_supplier, list(order_by), "order_id", order_start)
+    ids = {
+        "order_id": (None, starts["orders"]),
+        "item_id": (F.col("line_amount").isNotNull(), starts["order_items"]),
+        "invoice_id": (F.col("invoice_reference").isNotNull(), starts["invoices"]),
+    }
+    return materialize(lookup(number_along(rows, order_by, ids), names, "supplier_name", salt_by="row_id"), "keyed-rows")
 
 
 def numbered_rows(staging: DataFrame) -> DataFrame:
-    """Accepted rows of a fresh load with their supplier and order ids, from which each table is built."""
-    accepted = S.accepted(materialize(S.prepare(spread(staging, by="row_id")), "prepared-staging"))
+    """Accepted rows of a fresh load with all their ids, from which each table is built."""
+    accepted = S.accepted(clean(staging))
     names = SUP.first_seen_suppliers(accepted).select("supplier_name", "supplier_id")
-    return _keyed_rows(accepted, names, ROW_ORDER, 1)
-
-
-def load_orders(keyed: DataFrame) -> DataFrame:
-    return conform_table(
-        keyed.select(
-            "order_id",
-            "supplier_id",
-            F.col("clean_order_ref").alias("order_ref"),
-            F.col("order_day").alias("order_date"),
-            F.col("order_total").alias("order_total_amount"),
-            "order_description",
-            "order_status",
-        ),
-        "orders",
+    return _keyed_rows(accepted, names, ["row_id"], dict.fromkeys(LINKED_TABLES, 1))
+
+
+def load_orders(keyed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One order per accepted row."""
+    renamed = keyed.withColumnsRenamed(
+        {"clean_order_ref": "order_ref", "order_day": "order_date", "order_total": "order_total_amount"}
     )
+    return conform_table(renamed, "orders", keep)
 
 
-def load_order_items(keyed: DataFrame, order_by: Sequence[str] = ROW_ORDER, start: int = 1) -> DataFrame:
+def load_order_items(keyed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One item per row whose cleaned line amount is not NULL."""
-    rows = keyed.where(F.col("line_amount").isNotNull()).select(
-        *order_by, "order_id", F.col("order_description").alias("item_description"), F.col("line_amount").alias("item_amount")
-    )
-    return conform_table(dense_ids(rows, list(order_by), "item_id", start), "order_items")
+    renamed = keyed.withColumnsRenamed({"order_description": "item_description", "line_amount": "item_amount"})
+    return conform_table(renamed.where(F.col("item_id").isNotNull()), "order_items", keep)
 
 
-def load_invoices(keyed: DataFrame, order_by: Sequence[str] = ROW_ORDER, start: int = 1) -> DataFrame:
+def load_invoices(keyed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One invoice per row that names one; a bad date or amount is stored as NULL."""
-    rows = keyed.where(F.col("invoice_reference").isNotNull()).select(
-        *order_by,
-        "order_id",
-        "invoice_reference",
-        F.col("invoice_day").alias("invoice_date"),
-        "invoice_status",
-        "invoice_hold_reason",
-        F.col("invoice_value").alias("invoice_amount"),
-        "invoice_description",
+    renamed = keyed.withColumnsRenamed({"invoice_day": "invoice_date", "invoice_value": "invoice_amount"})
+    return conform_table(renamed.where(F.col("invoice_id").isNotNull()), "invoices", keep)
+
+
+def _load_records(
+    prepared: DataFrame, new_suppliers: DataFrame, tags: DataFrame, starts: Mapping[str, int], first_load: int
+) -> DataFrame:
+    """One row per load with its number, tag and the largest key of each table after it.
+
+    ``tags`` lists every load, those without an accepted row too.  The running
+    sums go over one row per load.
+    """
+    accepted = S.accepted(prepared).select(
+        LOAD_NO,
+        F.lit(1).alias("orders"),
+        F.col("line_amount").isNotNull().cast("int").alias("order_items"),
+        F.col("invoice_reference").isNotNull().cast("int").alias("invoices"),
+    )
+    parts = accepted.unionByName(new_suppliers.select(LOAD_NO, F.lit(1).alias("suppliers")), allowMissingColumns=True)
+    brought = parts.unionByName(tags, allowMissingColumns=True).groupBy(LOAD_NO).agg(
+        F.max("tag").alias("tag"), *[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in LINKED_TABLES]
+    )
+    so_far = Window.orderBy(LOAD_NO).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    largest = [x for t in LINKED_TABLES for x in (F.lit(t), F.sum(t).over(so_far) + F.lit(starts[t] - 1))]
+    return brought.select((F.col(LOAD_NO) + F.lit(first_load - 1)).alias(LOAD_NO), "tag", F.create_map(*largest).alias("max_ids"))
+
+
+def number(
+    prepared: DataFrame,
+    existing: Tables | None = None,
+    max_ids: Mapping[str, int] | None = None,
+    first_load: int = 1,
+    tags: DataFrame | None = None,
+) -> LoadOutput:
+    """Turn cleaned rows into the rows that a load adds to ``existing`` tables, or to empty ones.
+
+    ``max_ids`` gives the largest existing key of each linked table when it is
+    known (a load store records them); otherwise the tables are scanned for
+    it.  ``first_load`` is the number of the first load, and ``tags`` names
+    the loads (``load_no`` from 1, ``tag``).
+    """
+    order_by = [LOAD_NO, "row_id"] if LOAD_NO in prepared.columns else ["row_id"]
+    if LOAD_NO not in prepared.columns:
+        prepared = prepared.withColumn(LOAD_NO, F.lit(1))
+    if tags is None:
+        tags = prepared.sparkSession.createDataFrame([(1, None)], f"{LOAD_NO} int, tag string")
+    accepted = S.accepted(prepared)
+    cands = SUP.candidates(accepted, order_by)
+    tops = dict(max_ids or {})
+    if existing is not None:
+        if max_ids is None:
+            tops = {t: max_key(getattr(existing, t), k) for t, k in PRIMARY_KEYS.items()}
+        cands = materialize(cands, "suppliers-met")
+        known = SUP.known_names(cands, existing.suppliers)
+        cands = lookup(cands, known, "supplier_name", "left_anti", unique_facts=True)
+    starts = {t: tops.get(t, 0) + 1 for t in LINKED_TABLES}
+    new_suppliers = SUP.number_suppliers(cands, order_by, starts["suppliers"])
+    names = new_suppliers.select("supplier_name", "supplier_id")
+    if existing is not None:
+        names = names.unionByName(known)
+    if LOAD_NO not in order_by:
+        new_suppliers = new_suppliers.withColumn(LOAD_NO, F.lit(1))
+    keyed = _keyed_rows(accepted, names, order_by, starts)
+    if LOAD_NO not in order_by:
+        keyed = keyed.withColumn(LOAD_NO, F.lit(1))
+
+    keep = (LOAD_NO,)
+    added = {
+        "suppliers": conform_table(new_suppliers, "suppliers", keep),
+        "orders": load_orders(keyed, keep),
+        "order_items": load_order_items(keyed, keep),
+        "invoices": load_invoices(keyed, keep),
+        "rejects": conform_table(S.staging_rejects(prepared, keep), "rejects", keep),
+        "errors": conform_table(S.conversion_errors(prepared, keep), "errors", keep),
+        "order_rows": conform_table(keyed, "order_rows", keep),
+    }
+    numbered = (F.col(LOAD_NO) + F.lit(first_load - 1)).cast("long")
+    return LoadOutput(
+        added={t: df.withColumn(LOAD_NO, numbered) for t, df in added.items()},
+        loads=_load_records(prepared, new_suppliers, tags, starts, first_load),
+        known_suppliers=None if existing is None else existing.suppliers,
     )
-    return conform_table(dense_ids(rows, list(order_by), "invoice_id", start), "invoices")
 
 
 def migrate(
     staging: DataFrame,
     existing: Tables | None = None,
-    on_invalid: str = "quarantine",
-    order_by: Sequence[str] = ROW_ORDER,
+    on_invalid: str = "fail",
     max_ids: Mapping[str, int] | None = None,
 ) -> LoadOutput:
     """The whole load of a staging frame (empty text already NULL).
@@ -144,57 +234,23 @@ def migrate(
     ``existing`` holds the tables the load appends to; without it the load
     starts from empty tables.  ``on_invalid='fail'`` raises
     :class:`RejectedRowsError` naming an invalid row before anything is
-    computed further; ``'quarantine'`` sets such rows aside.  ``order_by`` is
-    the arrival order that numbers suppliers, orders, items and invoices.
-    ``max_ids`` gives the largest existing key of each linked table when it is
-    known (a load store records them); otherwise the existing tables are
-    scanned for it.
+    computed further; ``'quarantine'`` sets such rows aside.
     """
+    prepared = clean(staging)
+    check_rows(prepared, on_invalid)
+    return number(prepared, existing, max_ids)
+
+
+def check_rows(prepared: DataFrame, on_invalid: str) -> None:
+    """Raise :class:`RejectedRowsError` for an invalid row unless such rows are set aside."""
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
-    prepared = materialize(S.prepare(spread(staging, by="row_id")), "prepared-staging")
-    rejects = S.staging_rejects(prepared)
-    if on_invalid == "fail":
-        bad = rejects.select("row_id").limit(1).collect()
-        if bad:
-            raise RejectedRowsError(f"staging row {bad[0]['row_id']} is invalid; nothing was loaded")
-    errors = S.conversion_errors(prepared)
-    accepted = S.accepted(prepared)
-    cands = SUP.candidates(accepted, order_by)
-
-    if existing is not None:
-        SUP.ensure_unique_names(cands, existing.suppliers)
-        known = SUP.held_names(existing.suppliers).select("supplier_name", "supplier_id")
-        tops = dict(max_ids) if max_ids is not None else {
-            t: max_key(getattr(existing, t), k) for t, k in PRIMARY_KEYS.items()
-        }
-        unknown = cands.join(existing.suppliers.select("supplier_name"), "supplier_name", "left_anti")
-        new_suppliers = SUP.number_suppliers(unknown, order_by, tops.get("suppliers", 0) + 1)
-        names = new_suppliers.select("supplier_name", "supplier_id").unionByName(
-            known.join(cands.select("supplier_name"), "supplier_name", "left_semi")
-        )
-        starts = {t: tops.get(t, 0) + 1 for t in ("orders", "order_items", "invoices")}
-        all_suppliers = existing.suppliers.unionByName(new_suppliers)
-    else:
-        new_suppliers = SUP.number_suppliers(cands, order_by)
-        names = new_suppliers.select("supplier_name", "supplier_id")
-        starts = {"orders": 1, "order_items": 1, "invoices": 1}
-        all_suppliers = new_suppliers
-
-    keyed = _keyed_rows(accepted, names, order_by, starts["orders"])
-    return LoadOutput(
-        suppliers=conform_table(all_suppliers, "suppliers"),
-        orders=load_orders(keyed),
-        order_items=load_order_items(keyed, order_by, starts["order_items"]),
-        invoices=load_invoices(keyed, order_by, starts["invoices"]),
-        rejects=conform_table(rejects, "rejects"),
-        errors=conform_table(errors, "errors"),
-        new_suppliers=conform_table(new_suppliers, "suppliers"),
-        order_rows=conform_table(keyed, "order_rows"),
-    )
+    bad = S.staging_rejects(prepared).first() if on_invalid == "fail" else None
+    if bad is not None:
+        raise RejectedRowsError(f"staging row {bad['row_id']} is invalid; nothing was loaded")
 
 
 def assign_order_ids(staging: DataFrame, existing_orders: DataFrame) -> DataFrame:
     """Accepted rows numbered as orders in landing order after the largest existing id."""
-    accepted = S.accepted(S.prepare(staging)).select("row_id")
-    return dense_ids(accepted, ["row_id"], "order_id", max_key(existing_orders, "order_id") + 1)
+    accepted = materialize(S.accepted(S.prepare(staging)).select("row_id"), "accepted-rows")
+    return number_along(accepted, ["row_id"], {"order_id": (None, max_key(existing_orders, "order_id") + 1)})

@@ -8,6 +8,8 @@ characters, which the quality checks enforce because Parquet does not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,8 +150,8 @@ WIDTHS = {
 REQUIRED = {"suppliers": ("supplier_name",), "orders": ("order_ref", "order_date")}
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
-    """Give a frame the column order and types of one of the tables."""
+def conform_table(df: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Give a frame the column order and types of one of the tables, followed by the columns to keep."""
     schema = TABLES[table]
     cols: list[Column] = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -8,6 +8,7 @@ the cluster names in ``spark.checkpoint.dir``.  Only when a session has none
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -45,8 +46,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-# Folders written by materialize inside each open scratch() block.
-_scratch: list[list[str]] = []
+class _Scratch(threading.local):
+    """Folders written by materialize inside each open scratch() block of a thread."""
+
+    def __init__(self):
+        self.blocks: list[list[str]] = []
+
+
+_scratch = _Scratch()
 
 
 @contextmanager
@@ -56,11 +63,11 @@ def scratch(spark: SparkSession) -> Iterator[None]:
     Frames built inside must be written elsewhere before the block ends.
     """
     made: list[str] = []
-    _scratch.append(made)
+    _scratch.blocks.append(made)
     try:
         yield
     finally:
-        _scratch.remove(made)
+        _scratch.blocks.remove(made)
         for folder in made:
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -94,8 +101,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     re-reads files from the shared folder.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    if _scratch:
-        _scratch[-1].append(path)
+    if _scratch.blocks:
+        _scratch.blocks[-1].append(path)
     with freed_shuffles(df.sparkSession), _setting(df.sparkSession, ARROW_BATCH_KEY, str(ARROW_BATCH_BYTES)):
         df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

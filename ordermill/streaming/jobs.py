@@ -27,10 +27,9 @@ from ordermill.functions.formatting import month_start
 from ordermill.operators import aggregates as AGG
 from ordermill.operators import staging as S
 from ordermill.operators.joins import lookup
-from ordermill.plans import load as L
+from ordermill.plans import migrations as M
 from ordermill.plans import reports as REP
-from ordermill.schema import INVOICES, LINKED_TABLES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_COLUMNS
-from ordermill.session import scratch
+from ordermill.schema import INVOICES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_COLUMNS
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import blank_as_null
 from ordermill.streaming.snapshots import SnapshotTable
@@ -64,13 +63,7 @@ def load_batch(
         tag = BATCH_TAG.format(feed_id(store.spark, checkpoint), epoch)
         if store.has_tag(tag):
             return
-        with scratch(store.spark):
-            if store.is_empty():
-                output = L.migrate(batch)
-            else:
-                max_ids = {t: store.max_id(t) for t in LINKED_TABLES}
-                output = L.migrate(batch, existing=store.tables(), max_ids=max_ids)
-            store.publish(output.as_dict(), tag=tag, on_written=on_written)
+        M.load_into(store, batch, tag=tag, on_written=on_written)
 
     return apply
 

@@ -34,7 +34,7 @@ GOLDEN = [
 
 @pytest.fixture(scope="module")
 def loaded(spark):
-    return L.migrate(staging(spark, GOLDEN))
+    return L.migrate(staging(spark, GOLDEN), on_invalid="quarantine")
 
 
 def test_fail_fast_names_the_invalid_row(spark):
@@ -108,7 +108,7 @@ def test_salted_joins_give_the_same_load_and_report(spark, loaded):
 
     spark.conf.set(BROADCAST_MAX_BYTES_KEY, "1")
     try:
-        salted = L.migrate(staging(spark, GOLDEN))
+        salted = L.migrate(staging(spark, GOLDEN), on_invalid="quarantine")
         pairs = [(salted.orders, loaded.orders), (salted.suppliers, loaded.suppliers), (salted.invoices, loaded.invoices)]
         for a, b in pairs:
             assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())

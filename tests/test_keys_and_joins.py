@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import median as MED
 from ordermill.operators.joins import BROADCAST_MAX_BYTES_KEY, lookup
-from ordermill.operators.keys import dense_ids
+from ordermill.operators import keys
+from ordermill.operators.keys import dense_ids, number_along
 
 
 def test_dense_ids_follow_the_key_not_the_partitioning(spark):
@@ -25,6 +26,23 @@ def test_dense_ids_with_composite_descending_order(spark):
     assert sorted((r["n"], r["g"], r["v"]) for r in got) == [(1, "a", 3), (2, "a", 1), (3, "b", 5), (4, "b", 4), (5, None, 2)]
 
 
+@pytest.mark.parametrize("max_segments", [250_000, 3])
+def test_several_ids_count_along_one_order(spark, monkeypatch, max_segments):
+    """Gaps, negative keys and one far outlier; with few segments allowed, the keys are first numbered densely."""
+    monkeypatch.setattr(keys, "MAX_SEGMENTS", max_segments)
+    numbers = [*range(-50, 900, 3), 10**15]
+    rows = [(g, k * (g + 1), (k * 7) % 5 == 0) for g in (1, 2) for k in numbers]
+    df = spark.createDataFrame(rows, "load_no int, row_id long, invoiced boolean").repartition(5)
+    got = number_along(df, ["load_no", "row_id"], {"order_id": (None, 1), "invoice_id": (F.col("invoiced"), 100)}).collect()
+    assert len(got) == len(rows)
+    expected, orders, invoices = {}, 0, 99
+    for g, k, invoiced in sorted(rows):
+        orders, invoices = orders + 1, invoices + invoiced
+        expected[g, k] = (orders, invoices if invoiced else None)
+    assert {(r["load_no"], r["row_id"]): (r["order_id"], r["invoice_id"]) for r in got} == expected
+    assert number_along(df.limit(0), ["row_id"], {"order_id": (None, 1)}).count() == 0
+
+
 def test_salted_lookup_matches_broadcast(spark):
     # A third of the facts share one key.
     facts = spark.range(0, 3000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50).alias("k"))

@@ -1,9 +1,11 @@
 """All-or-nothing publishing, reruns, restarts and the streaming load."""
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.plans import load as L
 from ordermill.plans import migrations as M
@@ -18,8 +20,8 @@ def fresh(prefix: str) -> str:
     return tempfile.mkdtemp(prefix=f"ordermill-{prefix}-")
 
 
-def snapshot(store: LoadStore) -> dict:
-    return {t: sorted(tuple(r) for r in store.read(t).collect()) for t in ("suppliers", "orders", "order_items", "invoices", "rejects", "errors")}
+def snapshot(store: LoadStore, as_of: int | None = None) -> dict:
+    return {t: sorted(tuple(r) for r in store.read(t, as_of).collect()) for t in ("suppliers", "orders", "order_items", "invoices", "rejects", "errors")}
 
 
 def test_a_stopped_load_publishes_nothing(spark):
@@ -50,7 +52,7 @@ def test_rerun_appends_orders_but_not_suppliers(spark):
 
 
 def test_append_fails_on_a_name_held_twice(spark):
-    first = L.migrate(staging(spark, GOLDEN))
+    first = L.migrate(staging(spark, GOLDEN), on_invalid="quarantine")
     doubled = first.suppliers.unionByName(first.suppliers.where("supplier_id = 1").selectExpr("99 AS supplier_id", *first.suppliers.columns[1:]))
     from ordermill.sources.tables import Tables
 
@@ -59,22 +61,101 @@ def test_append_fails_on_a_name_held_twice(spark):
         M.migrate_into_existing(spark, staging(spark, GOLDEN), tables, fresh("dup"))
 
 
-def test_batches_in_file_order_match_sequential_loads(spark):
-    # Invented landing files: the same rows split over three files received in turn.
-    import datetime as dt
+def three_files() -> list[dict]:
+    """Invented landing files: the same rows split over three files received in turn."""
+    received = {"a.csv": dt.datetime(2024, 9, 1), "b.csv": dt.datetime(2024, 9, 2), "c.csv": dt.datetime(2024, 9, 3)}
+    files = {1: "c.csv", 2: "a.csv", 3: "a.csv", 4: "b.csv", 5: "c.csv", 6: "b.csv"}
+    return [dict(r, source_file=files[r["row_id"]], received_at=received[files[r["row_id"]]]) for r in GOLDEN]
 
-    rows = []
-    for r in GOLDEN:
-        f = {1: "c.csv", 2: "a.csv", 3: "a.csv", 4: "b.csv", 5: "c.csv", 6: "b.csv"}[r["row_id"]]
-        when = {"a.csv": dt.datetime(2024, 9, 1), "b.csv": dt.datetime(2024, 9, 2), "c.csv": dt.datetime(2024, 9, 3)}[f]
-        rows.append(dict(r, source_file=f, received_at=when))
-    df = staging(spark, rows)
+
+def test_tables_can_be_read_as_they_stood_after_each_file(spark):
+    df = staging(spark, three_files())
     store = M.migrate_batches_in_sequence(spark, df, fresh("files"))
     sequential = LoadStore(spark, fresh("seq"))
+    stages = []
     for name in ("a.csv", "b.csv", "c.csv"):
-        M.load_into(sequential, df.where(df.source_file == name))
-    assert snapshot(store) == snapshot(sequential)
-    assert [r["tag"] for r in store.manifest().orderBy("sequence").collect()] == ["a.csv", "b.csv", "c.csv"]
+        M.load_into(sequential, df.where(df.source_file == name), tag=name)
+        stages.append(snapshot(sequential))
+    assert snapshot(store) == stages[2]
+    assert snapshot(store, as_of=2) == stages[1]
+    assert snapshot(store, as_of=1) == stages[0]
+    records = [[tuple(r) for r in s.loads().select("load_no", "tag", "max_ids").orderBy("load_no").collect()] for s in (store, sequential)]
+    assert records[0] == records[1]
+    assert [r[:2] for r in records[0]] == [(1, "a.csv"), (2, "b.csv"), (3, "c.csv")]
+    figures = [tuple(r) for r in M.tables_after_each_file(store).orderBy("load_no").collect()]
+    assert [f[:6] for f in figures] == [
+        (name, n + 1, *(len(stages[n][t]) for t in ("suppliers", "orders", "order_items", "invoices")))
+        for n, name in enumerate(("a.csv", "b.csv", "c.csv"))
+    ]
+    assert [f[6] for f in figures] == [sum(o[4] for o in stage["orders"] if o[4] is not None) for stage in stages]
+
+
+def test_a_file_of_rejected_rows_is_a_load_too(spark):
+    rows = [dict(r, source_file="bad.csv" if r["row_id"] == 6 else "good.csv", received_at=dt.datetime(2024, 9, r["row_id"])) for r in GOLDEN]
+    store = M.migrate_batches_in_sequence(spark, staging(spark, rows), fresh("bad-file"))
+    first, second = store.loads().orderBy("load_no").collect()
+    assert (first["tag"], second["tag"]) == ("good.csv", "bad.csv")
+    assert first["max_ids"] == second["max_ids"]
+    assert store.read("rejects", as_of=1).count() == 0 and store.read("rejects").count() == 1
+
+
+def test_two_loads_at_once_lose_nothing_and_share_no_id(spark):
+    # Invented lines: each landing file holds all golden rows, so both loads bring the same suppliers.
+    rows = [dict(r, row_id=r["row_id"] + 10 * n, source_file=f"{n}.csv") for n in range(4) for r in GOLDEN]
+    store = M.migrate_concurrently(spark, staging(spark, rows), fresh("at-once"))
+    lines = M.loaded_lines(store).collect()
+    assert sorted(r["row_id"] for r in lines) == sorted(r["row_id"] for r in rows if r["row_id"] % 10 != 6)
+    assert {(r["row_id"] // 10) % 2 + 1 == r["load_no"] for r in lines} == {True}
+    for key in ("order_id", "item_id", "invoice_id"):
+        ids = [r[key] for r in lines if r[key] is not None]
+        assert sorted(ids) == list(range(1, len(ids) + 1))
+    assert store.read("suppliers").count() == 3
+    assert store.read("rejects").count() == 4
+    assert len(store.leftovers()) == 1
+
+
+def test_the_loser_of_a_race_numbers_its_rows_again(spark):
+    rows = staging(spark, GOLDEN)
+    store, other = (LoadStore(spark, root) for root in [fresh("race")] * 2)
+    raced = []
+
+    def overtake(table):
+        if table == "orders" and not raced:
+            raced.append(table)
+            M.load_into(other, rows, tag="winner")
+
+    M.load_into(store, rows, tag="loser", on_written=overtake)
+    assert [r["tag"] for r in store.loads().orderBy("load_no").collect()] == ["winner", "loser"]
+    assert sorted(r["order_id"] for r in store.read("orders").collect()) == list(range(1, 11))
+    assert store.read("suppliers").count() == 3
+
+
+def test_compaction_keeps_rows_and_earlier_states_and_spares_running_loads(spark):
+    df = staging(spark, three_files())
+    store = LoadStore(spark, fresh("compact"))
+    for name in ("a.csv", "b.csv"):
+        M.load_into(store, df.where(df.source_file == name), tag=name)
+    M.stopped_load(store, df)
+    before = [snapshot(store, as_of=n) for n in (1, 2)]
+
+    def tidy(table):
+        if table == "orders" and len(store.leftovers()) == 1:
+            store.compact()
+            store.remove_leftovers()
+
+    # Maintenance runs while the third file is being loaded.
+    M.load_into(store, df.where(df.source_file == "c.csv"), tag="c.csv", on_written=tidy)
+    assert [snapshot(store, as_of=n) for n in (1, 2)] == before
+    assert store.read("orders").count() == 5
+    store.compact()
+    store.remove_leftovers()
+    assert [snapshot(store, as_of=n) for n in (1, 2)] == before
+    assert [store.file_count(t) for t in ("suppliers", "orders", "order_items", "invoices")] == [1, 1, 1, 1]
+    assert store.leftovers() == []
+    files = store.file_count("orders")
+    store.compact()
+    store.remove_leftovers()
+    assert store.file_count("orders") == files
 
 
 def land(spark, rows, folder: str, files: int) -> None:
@@ -100,7 +181,7 @@ def test_streaming_load_over_several_batches_with_a_restart(spark):
         STREAM.stream_load(spark, source, store, f"{root}/cp", files_per_batch=1, on_written=stop)
     STREAM.stream_load(spark, source, store, f"{root}/cp", files_per_batch=1)
     got = sorted(tuple(r) for r in STREAM.loaded_rows(store).collect())
-    batch = L.migrate(staging(spark, rows))
+    batch = L.migrate(staging(spark, rows), on_invalid="quarantine")
     orders = {r["order_id"]: r for r in batch.orders.collect()}
     with_item = {r["order_id"] for r in batch.order_items.collect()}
     with_invoice = {r["order_id"] for r in batch.invoices.collect()}
@@ -118,7 +199,6 @@ def test_streaming_load_over_several_batches_with_a_restart(spark):
 
 
 def test_snapshot_rewrites_only_touched_parts(spark):
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     from ordermill.streaming.snapshots import SnapshotTable
@@ -169,7 +249,8 @@ def test_a_recorded_load_with_a_missing_table_is_an_error(spark):
     from pyspark.errors import AnalysisException
 
     store = LoadStore(spark, fresh("partial"))
-    store.publish({"orders": spark.createDataFrame([], TABLES["orders"])})
+    orders = spark.createDataFrame([], TABLES["orders"]).withColumn("load_no", F.lit(1))
+    store.publish({"orders": orders}, spark.createDataFrame([(1,)], "load_no int"), store.state())
     with pytest.raises(AnalysisException):
         store.read("suppliers")
 
@@ -179,7 +260,7 @@ def test_summaries_stay_current_over_three_landings(spark):
     from ordermill.operators import aggregates as AGG
     from ordermill.plans import reports as REP
 
-    loaded = L.migrate(staging(spark, GOLDEN))
+    loaded = L.migrate(staging(spark, GOLDEN), on_invalid="quarantine")
     orders_in, invoices_in, months, summary = (fresh(p) for p in ("orders-in", "invoices-in", "months", "summary"))
     # Order 1 lands after order 2 of the same month and supplier; invoice 4 is the first of order 5.
     for order_ids, invoice_ids in (((2, 3), (1,)), ((4, 5), (2, 3)), ((1,), (4,))):
