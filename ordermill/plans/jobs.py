@@ -27,7 +27,7 @@ from ordermill.plans import migrations as M
 from ordermill.plans import render as R
 from ordermill.plans import reports as REP
 from ordermill.schema import LINKED_TABLES, MONEY_SUM
-from ordermill.session import fresh_folder, materialize, spread
+from ordermill.session import fresh_folder, materialize
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables, stream_path
 from ordermill.streaming import jobs as STREAM
@@ -130,7 +130,7 @@ def check_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted rows with the columns the supplier jobs read, cleaned and written once."""
-    prepared = S.prepare(spread(read_staging(spark, folder), by="row_id")).select(
+    prepared = S.prepare(read_staging(spark, folder)).select(
         "row_id", "supplier_name", *SUP.RAW_ATTRIBUTES, "address", "town", "country", S.REASONS
     )
     return S.accepted(materialize(prepared, "supplier-rows"))

@@ -34,7 +34,7 @@ from ordermill.operators import suppliers as SUP
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import max_key, number_along
 from ordermill.schema import LINKED_TABLES, PRIMARY_KEYS, conform_table
-from ordermill.session import materialize, spread
+from ordermill.session import materialize
 from ordermill.sources.store import LOAD_NO
 from ordermill.sources.tables import Tables
 
@@ -87,7 +87,7 @@ class LoadOutput:
 
 def clean(staging: DataFrame) -> DataFrame:
     """Staging rows (empty text already NULL) with converted values and broken rules, written once."""
-    return materialize(S.prepare(spread(staging, by="row_id")), "prepared-staging")
+    return materialize(S.prepare(staging), "prepared-staging")
 
 
 def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: list[str], starts: Mapping[str, int]) -> DataFrame:

@@ -43,7 +43,6 @@ FILE_BYTES = 128 * 1024 * 1024
 # A record is one line per load and one per folder added or replaced.
 COMMITS = T.StructType(
     [
-        T.StructField("commit", T.LongType(), False),
         T.StructField(LOAD_NO, T.LongType(), True),
         T.StructField("tag", T.StringType(), True),
         T.StructField("committed_at", T.StringType(), False),
@@ -104,6 +103,12 @@ class LoadStore:
 
     # ------------------------------------------------------------ records
 
+    def _record_numbers(self) -> list[int]:
+        """Numbers of the record files, one per publish or rewrite, from their names."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/*.json")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [int(f.getPath().getName().removesuffix(".json")) for f in found]
+
     def commits(self) -> DataFrame | None:
         """Every record line; None before the first."""
         try:
@@ -124,14 +129,16 @@ class LoadStore:
             if table not in self._base_max:
                 top = df.agg(F.max(PRIMARY_KEYS[table])).first()[0]
                 self._base_max[table] = int(top) if top is not None else 0
+        # A record that arrives between these two lines makes the next number taken, which publish notices.
+        last = max(self._record_numbers(), default=0)
         commits = self.commits()
         if commits is None:
             return StoreState(max_ids={t: self._base_max.get(t, 0) for t in LINKED_TABLES})
         row = commits.agg(
-            F.max("commit").alias("commit"), F.max(LOAD_NO).alias(LOAD_NO), *[F.max(F.col("max_ids")[t]).alias(t) for t in LINKED_TABLES]
+            F.max(LOAD_NO).alias(LOAD_NO), *[F.max(F.col("max_ids")[t]).alias(t) for t in LINKED_TABLES]
         ).first()
         return StoreState(
-            row["commit"] or 0, row[LOAD_NO] or 0, {t: max(row[t] or 0, self._base_max.get(t, 0)) for t in LINKED_TABLES}
+            last, row[LOAD_NO] or 0, {t: max(row[t] or 0, self._base_max.get(t, 0)) for t in LINKED_TABLES}
         )
 
     def is_empty(self) -> bool:
@@ -150,17 +157,18 @@ class LoadStore:
         added = commits.where(F.col("added").isNotNull()).select(F.col("added").alias(BATCH))
         return added.join(commits.select(F.col("replaced").alias(BATCH)), BATCH, "left_anti")
 
-    def _record(self, number: int, lines: DataFrame) -> bool:
-        """Record the lines under the given number; False when another writer has taken it."""
+    def _draft(self, lines: DataFrame) -> str:
+        """Write the lines of a record into a file that is not a record yet; returns its path."""
         draft = f"{self.root}/_drafts/{uuid.uuid4().hex}"
-        now = dt.datetime.now(dt.UTC).isoformat()
-        dated = lines.withColumn("commit", F.lit(number)).withColumn("committed_at", F.lit(now))
+        dated = lines.withColumn("committed_at", F.lit(dt.datetime.now(dt.UTC).isoformat()))
         shaped = dated.select(*[(F.col(f.name) if f.name in dated.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in COMMITS.fields])
         shaped.coalesce(1).write.json(draft)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(draft)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(path)
-        part = next(s.getPath().toString() for s in found if s.getPath().getName().startswith("part-"))
-        return claim_file(self.spark, part, f"{self.root}/_commits/{number:020d}.json")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{draft}/part-*")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)[0].getPath().toString()
+
+    def _record(self, number: int, draft: str) -> bool:
+        """Make a draft the record of the given number; False when another writer has taken it."""
+        return claim_file(self.spark, draft, f"{self.root}/_commits/{number:020d}.json")
 
     # ------------------------------------------------------------ reading
 
@@ -172,7 +180,8 @@ class LoadStore:
         full = T.StructType([*TABLES[table].fields, T.StructField(LOAD_NO, T.LongType()), T.StructField(BATCH, T.StringType())])
         # Every load writes every table, so a missing folder is an error.
         rows = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
-        if live.count() <= MAX_BROADCAST_BATCHES:
+        # A record adds one folder at most.
+        if len(self._record_numbers()) <= MAX_BROADCAST_BATCHES:
             live = F.broadcast(live)
         return rows.join(live, BATCH, "left_semi").drop(BATCH)
 
@@ -198,11 +207,17 @@ class LoadStore:
 
     # ------------------------------------------------------------ writing
 
-    def _write(self, outputs: Mapping[str, DataFrame], on_written: Callable[[str], None] | None = None) -> str:
-        """Write every frame into a new folder of its table, side by side; returns the folders' name."""
+    def _write(
+        self, outputs: Mapping[str, DataFrame], lines: DataFrame, on_written: Callable[[str], None] | None = None
+    ) -> tuple[str, str]:
+        """Write every frame into a new folder of its table and draft its record, side by side.
+
+        Returns the folders' name and the path of the draft.
+        """
         batch = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         for known in (self._running, self._written, self._unrecorded):
             known.add(batch)
+        added = self.spark.createDataFrame([(batch,)], "added string")
 
         def write(table: str, df: DataFrame) -> None:
             df.select(*TABLES[table].fieldNames(), LOAD_NO).write.parquet(f"{self.root}/{table}/{BATCH}={batch}")
@@ -211,11 +226,12 @@ class LoadStore:
 
         try:
             with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+                record = pool.submit(self._draft, lines.unionByName(added, allowMissingColumns=True))
                 for future in [pool.submit(write, table, df) for table, df in outputs.items()]:
                     future.result()
+                return batch, record.result()
         finally:
             self._running.discard(batch)
-        return batch
 
     def publish(
         self,
@@ -232,19 +248,15 @@ class LoadStore:
         other loads have been recorded since; mere rewrites of the tables in
         between do no harm.
         """
-        batch = self._write(outputs, on_written)
-        lines = loads.unionByName(self._added(batch), allowMissingColumns=True)
+        batch, draft = self._write(outputs, loads, on_written)
         number = state.commit + 1
-        while not self._record(number, lines):
+        while not self._record(number, draft):
             now = self.state()
             if now.load_no != state.load_no:
                 raise LoadConflict(f"load {now.load_no} was recorded in the meantime")
             number = now.commit + 1
         self._unrecorded.discard(batch)
 
-    def _added(self, batch: str) -> DataFrame:
-        return self.spark.createDataFrame([(batch,)], "added string")
-
     # ------------------------------------------------------------ upkeep
 
     def _files(self, table: str, pattern: str = f"{BATCH}=*") -> list:
@@ -275,11 +287,9 @@ class LoadStore:
             key = TABLES[table].fieldNames()[0]
             rows = self._stored(table, replaced)
             outputs[table] = rows.repartitionByRange(max(1, -(-size // file_bytes)), key).sortWithinPartitions(key)
-        batch = self._write(outputs)
-        changes = replaced.select(F.col(BATCH).alias("replaced")).unionByName(self._added(batch), allowMissingColumns=True)
-        number = self.state().commit + 1
-        while not self._record(number, changes):
-            number = self.state().commit + 1
+        batch, draft = self._write(outputs, replaced.select(F.col(BATCH).alias("replaced")))
+        while not self._record(max(self._record_numbers()) + 1, draft):
+            pass
         self._unrecorded.discard(batch)
         self._unrecorded.update(set(old) & self._written)
 

@@ -30,6 +30,7 @@ from ordermill.operators.joins import lookup
 from ordermill.plans import migrations as M
 from ordermill.plans import reports as REP
 from ordermill.schema import INVOICES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_COLUMNS
+from ordermill.session import spread
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import blank_as_null
 from ordermill.streaming.snapshots import SnapshotTable
@@ -63,7 +64,7 @@ def load_batch(
         tag = BATCH_TAG.format(feed_id(store.spark, checkpoint), epoch)
         if store.has_tag(tag):
             return
-        M.load_into(store, batch, tag=tag, on_written=on_written)
+        M.load_into(store, spread(batch, by="row_id"), tag=tag, on_written=on_written)
 
     return apply
 
