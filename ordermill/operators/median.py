@@ -1,11 +1,11 @@
-"""Exact order statistics of a decimal column without sorting the whole column.
-
-``percentile_approx`` brackets the wanted ranks in a narrow value band; exact
-counts below and inside the band confirm the bracket; the band narrows again
-until it holds few distinct values, which are then ranked exactly.  Every step
-is a mergeable aggregate over one column, so nothing is shuffled in full and
-the driver only ever sees a few numbers.  Ties, including one value held by a
-third of the rows, collapse in the final ``groupBy``.
+"""Exact order statistics of a decimal column without sorting it.
+
+A decimal is a bounded integer number of its smallest units.  Each pass cuts
+the range that still holds a wanted rank into ``BINS`` equal parts, counts the
+values per part, and keeps the part where the rank falls.  That fixes the
+leading digits group by group, so the number of passes is bounded by the
+column's precision, whatever the values are.  Counts combine on the map side,
+ties collapse with them, and the driver sees one number per part.
 """
 
 from __future__ import annotations
@@ -13,83 +13,62 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal, localcontext
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.operators.joins import lookup
 from ordermill.schema import MONEY
 
-# Distinct values the final exact ranking handles in one small frame.
-FINAL_DISTINCT = 50_000
-# Accuracy of percentile_approx: rank error at most 1/ACCURACY of the band.
+# Parts a range is cut into per pass, and so counts sent to the driver per wanted rank.
+BINS = 10_000
+# Accuracy of percentile_approx: rank error at most 1/ACCURACY of the rows.
 ACCURACY = 10_000
-_MARGIN = 3.0 / ACCURACY
-# Narrowing steps before the band is ranked as it is.
-_MAX_STEPS = 16
 MEDIAN_TYPE = T.DecimalType(38, 7)
-
-
-def _band(values: DataFrame, lo, hi) -> DataFrame:
-    return values if lo is None else values.where(F.col("x").between(F.lit(lo), F.lit(hi)))
+_UNIT = Decimal(1).scaleb(-MONEY.scale)
 
 
 def kth_smallest(df: DataFrame, column: str, ranks: Sequence[int]) -> list[Decimal | None]:
-    """Values at the given 1-based ranks of the non-NULL values, repeats counted."""
-    values = df.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
-    if not ranks:
-        return []
-    want_lo, want_hi = min(ranks), max(ranks)
-    lo = hi = None
-    below = 0
-    margin = _MARGIN
-    for _ in range(_MAX_STEPS):
-        band = _band(values, lo, hi)
-        stats = band.agg(F.count(F.lit(1)).alias("m"), F.approx_count_distinct("x", 0.02).alias("d")).first()
-        m, distinct = stats["m"], stats["d"]
-        if m == 0 or distinct <= FINAL_DISTINCT // 2:
-            break
-        p_lo = max(0.0, (want_lo - below - 1) / m - margin)
-        p_hi = min(1.0, (want_hi - below) / m + margin)
-        edges = band.agg(F.percentile_approx("x", [p_lo, p_hi], ACCURACY).alias("e")).first()["e"]
-        new_lo, new_hi = edges[0], edges[1]
-        counts = band.agg(
-            F.count_if(F.col("x") < F.lit(new_lo)).alias("under"),
-            F.count_if(F.col("x").between(F.lit(new_lo), F.lit(new_hi))).alias("inside"),
-        ).first()
-        new_below = below + counts["under"]
-        if not (new_below < want_lo and new_below + counts["inside"] >= want_hi):
-            # The approximate edges missed the wanted ranks: widen and retry.
-            margin *= 4
-            continue
-        if counts["inside"] == m:
-            # Every value of the band lies between the edges (ties): the
-            # distinct count, not the row count, bounds the final step.
-            break
-        lo, hi, below = new_lo, new_hi, new_below
-    band = _band(values, lo, hi)
-    ranked = (
-        band.groupBy("x")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("upto", F.sum("n").over(Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(below))
-    )
-    holds = [(F.col("upto") >= k) & (F.col("upto") - F.col("n") < k) for k in set(ranks)]
-    hit = holds[0]
-    for h in holds[1:]:
-        hit = hit | h
-    # At most one row per wanted rank comes back.
-    rows = ranked.where(hit).select("x", "n", "upto").collect()
-    found = {k: next((r["x"] for r in rows if r["upto"] >= k > r["upto"] - r["n"]), None) for k in ranks}
-    return [found[k] for k in ranks]
+    """Values at the given 1-based ranks of the non-NULL values, repeats counted; None past the last.
 
-
-def _count(df: DataFrame, column: str) -> int:
-    return df.agg(F.count(column)).first()[0]
+    The column is read as DECIMAL(28,6).
+    """
+    values = df.select(F.col(column).cast(MONEY).alias("x")).where(F.col("x").isNotNull())
+    total, low, high = values.agg(F.count(F.lit(1)), F.min("x"), F.max("x")).first()
+    # Per wanted rank: the least value of its range, the range's width in units, and the values below it.
+    with localcontext() as exact:
+        exact.prec = 60
+        width = int((high - low) / _UNIT) + 1 if total else 0
+        open_ranks = {k: (low, width, 0) for k in ranks if 1 <= k <= total}
+        while any(width > 1 for _, width, _ in open_ranks.values()):
+            ranges = sorted({r for r in open_ranks.values() if r[1] > 1})
+            parts = {r: -(-r[1] // BINS) for r in ranges}
+            inside, part = [], F.lit(None)
+            for n, r in enumerate(ranges):
+                within = F.col("x").between(F.lit(r[0]).cast(MONEY), F.lit(r[0] + (r[1] - 1) * _UNIT).cast(MONEY))
+                step = F.lit(parts[r] * _UNIT).cast("decimal(29,6)")
+                inside.append(within)
+                part = F.when(within, F.struct(F.lit(n).alias("range"), F.call_function("div", F.col("x") - F.lit(r[0]), step).alias("part"))).otherwise(part)
+            wanted = inside[0] if len(inside) == 1 else inside[0] | inside[1]
+            for more in inside[2:]:
+                wanted = wanted | more
+            counts = values.where(wanted).groupBy(part.alias("at")).agg(F.count(F.lit(1)).alias("n")).select("at.*", "n").collect()
+            for k, r in open_ranks.items():
+                if r[1] == 1:
+                    continue
+                below = r[2]
+                for _, at, n in sorted(c for c in counts if c["range"] == ranges.index(r)):
+                    if below + n >= k:
+                        step = parts[r]
+                        open_ranks[k] = (r[0] + at * step * _UNIT, min(step, r[1] - at * step), below)
+                        break
+                    below += n
+        return [open_ranks[k][0] if k in open_ranks else None for k in ranks]
 
 
 def median_parts(orders: DataFrame) -> tuple[int, Decimal | None, Decimal | None]:
     """(n, lower middle value, upper middle value) of the non-NULL order totals."""
-    n = _count(orders, "order_total_amount")
+    n = orders.agg(F.count("order_total_amount")).first()[0]
     if n == 0:
         return 0, None, None
     lower, upper = kth_smallest(orders, "order_total_amount", [(n + 1) // 2, n // 2 + 1])

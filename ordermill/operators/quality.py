@@ -1,13 +1,12 @@
 """Data-quality jobs over staging and over loaded tables.
 
 All of them are aggregations that combine partially on the map side; key
-checks count child rows per foreign key *before* looking for a parent, so a
-hot foreign key is one row by the time it is joined.
+checks count the rows of each key value in every column at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import cleaning as C
@@ -15,17 +14,17 @@ from ordermill.operators import staging as S
 from ordermill.schema import STAGING_CONTENT_COLUMNS
 from ordermill.sources.tables import Tables
 
-# Checked key columns of the loaded tables, by their stored table names.
-PRIMARY_KEY_COLUMNS = (
-    ("po_suppliers", "supplier_id"),
-    ("po_orders", "order_id"),
-    ("po_order_items", "item_id"),
-    ("po_invoices", "invoice_id"),
-)
-FOREIGN_KEY_COLUMNS = (
-    ("po_orders", "supplier_id", "po_suppliers", "supplier_id"),
-    ("po_order_items", "order_id", "po_orders", "order_id"),
-    ("po_invoices", "order_id", "po_orders", "order_id"),
+# Checked key columns of the loaded tables, by their stored table names, and
+# the table whose keys each of them takes its values from: its own for a
+# primary key, the parent's for a foreign key.
+KEY_COLUMNS = (
+    ("po_suppliers", "supplier_id", "po_suppliers"),
+    ("po_orders", "order_id", "po_orders"),
+    ("po_orders", "supplier_id", "po_suppliers"),
+    ("po_order_items", "item_id", "po_order_items"),
+    ("po_order_items", "order_id", "po_orders"),
+    ("po_invoices", "invoice_id", "po_invoices"),
+    ("po_invoices", "order_id", "po_orders"),
 )
 _TABLE_ATTR = {
     "po_suppliers": "suppliers",
@@ -95,60 +94,39 @@ def order_ref_collisions(staging: DataFrame) -> DataFrame:
 
 
 def check_keys(tables: Tables) -> DataFrame:
-    """NULL or repeated primary keys and foreign keys without a parent."""
-    frames = {name: getattr(tables, attr) for name, attr in _TABLE_ATTR.items()}
-    problems = []
+    """NULL or repeated primary keys and foreign keys without a parent.
 
-    def null_rows(table: str, column: str) -> DataFrame:
-        return (
-            frames[table]
-            .where(F.col(column).isNull())
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 0)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("null key").alias("problem"),
-                F.lit(None).cast("long").alias("key_value"),
-                "rows",
-            )
+    Parent and child keys go into one aggregate, each row marked with the
+    column it comes from.  So every table is read once, a hot foreign key is
+    counted before the shuffle, and a key's count among its parents sits
+    beside its counts among their children.
+    """
+    keys = None
+    for table, attr in _TABLE_ATTR.items():
+        marked = F.array(*[
+            F.struct(F.lit(domain).alias("domain"), F.col(column).cast("long").alias("key_value"), F.lit(n).alias("origin"))
+            for n, (owner, column, domain) in enumerate(KEY_COLUMNS) if owner == table
+        ])
+        rows = getattr(tables, attr).select(F.inline(marked))
+        keys = rows if keys is None else keys.unionByName(rows)
+    held = keys.groupBy("domain", "key_value").agg(
+        *[F.count_if(F.col("origin") == n).alias(f"rows_{n}") for n in range(len(KEY_COLUMNS))]
+    )
+    missing = F.col("key_value").isNull()
+    primary = {table: F.col(f"rows_{n}") for n, (table, _, domain) in enumerate(KEY_COLUMNS) if table == domain}
+
+    def finding(n: int, table: str, column: str, domain: str) -> Column:
+        rows = F.col(f"rows_{n}")
+        if table == domain:
+            problem = F.when(missing, "null key").when(rows > 1, "duplicate key")
+        else:
+            problem = F.when(missing, "null key").when(primary[domain] == 0, "orphan")
+        described = F.struct(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), problem.alias("problem"), "key_value", rows.alias("rows")
         )
+        return F.when((rows > 0) & problem.isNotNull(), described)
 
-    for table, column in PRIMARY_KEY_COLUMNS:
-        problems.append(null_rows(table, column))
-        problems.append(
-            frames[table]
-            .where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 1)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("duplicate key").alias("problem"),
-                F.col(column).cast("long").alias("key_value"),
-                "rows",
-            )
-        )
-    for child, column, parent, parent_key in FOREIGN_KEY_COLUMNS:
-        problems.append(null_rows(child, column))
-        per_value = (
-            frames[child].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parents = frames[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        problems.append(
-            per_value.join(parents, column, "left_anti").select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit("orphan").alias("problem"),
-                F.col(column).cast("long").alias("key_value"),
-                "rows",
-            )
-        )
-    result = problems[0]
-    for frame in problems[1:]:
-        result = result.unionByName(frame)
-    return result.select("table_name", "column_name", "problem", "key_value", F.col("rows").cast("long").alias("rows"))
+    return held.select(F.inline(F.array_compact(F.array(*[finding(n, *k) for n, k in enumerate(KEY_COLUMNS)]))))
 
 
 # Days after the order date from which a landed row counts as late.
@@ -156,13 +134,16 @@ LATE_AFTER_DAYS = 30
 
 
 def late_staging_rows(staging: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Per landing file: rows with a readable order date, and those received ``days`` or more after it."""
+    """Per landing file: rows with a readable order date, and those received ``days`` or more after it.
+
+    A file without any readable date is listed with zero counts and no delay.
+    """
     dated = staging.select(
         "source_file",
         F.datediff(F.to_date("received_at"), C.parse_date("order_date")).alias("delay_days"),
-    ).where(F.col("delay_days").isNotNull())
+    )
     return dated.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("dated_rows"),
+        F.count("delay_days").alias("dated_rows"),
         F.count_if(F.col("delay_days") >= days).alias("late_rows"),
         F.max("delay_days").alias("max_delay_days"),
     )

@@ -10,9 +10,9 @@
 * ``stream_conversion_errors``: failed conversions appended per batch to a
   Parquet sink, whose commit log gives exactly-once output.
 * ``stream_supplier_month_totals`` and ``stream_order_summary``: each
-  micro-batch is summed alone and added to a snapshot table, rewriting only the
-  months or order-id ranges it touched.  No group is held in streaming state,
-  and rows for an old month or order count whenever they arrive.
+  micro-batch is summed alone and written as a small layer of sums, which are
+  merged in the background.  No group is held in streaming state, and rows for
+  an old month or order count whenever they arrive.
 """
 
 from __future__ import annotations
@@ -33,12 +33,9 @@ from ordermill.schema import INVOICES, MONEY_SUM, ORDERS, STAGING, STAGING_TEXT_
 from ordermill.session import spread
 from ordermill.sources.store import LoadStore
 from ordermill.sources.tables import blank_as_null
-from ordermill.streaming.snapshots import SnapshotTable
+from ordermill.streaming.layers import LayeredSums
 
 BATCH_TAG = "feed-{}-epoch-{:012d}"
-# Order ids per part of the streamed invoice groups: invoices mostly arrive for
-# recent orders, so a batch rewrites few parts.
-ORDER_ID_RANGE = 100_000
 
 
 def read_staging_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -145,17 +142,14 @@ def stream_supplier_month_totals(
             F.count(F.lit(1)).alias("total_orders"), F.sum("order_total_amount").cast(MONEY_SUM).alias("order_total")
         )
 
-    table = SnapshotTable(
-        spark, f"{root}/supplier_months", MONTH_STATE, ["supplier_id", "order_month"],
-        part_of=F.date_format("order_month", "yyyy-MM"),
-    )
-    query = (
-        orders.writeStream.foreachBatch(lambda batch, epoch: table.add(per_supplier(batch), epoch))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with LayeredSums(spark, f"{root}/supplier_months", MONTH_STATE, ["supplier_id", "order_month"]) as table:
+        query = (
+            orders.writeStream.foreachBatch(lambda batch, epoch: table.add(per_supplier(batch), epoch))
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     state = table.read()
     s = suppliers.select("supplier_id", "supplier_name", "contact_name", "contact_number")
     return (
@@ -189,16 +183,13 @@ def stream_order_summary(
     as one unverified group until its first invoice arrives.
     """
     invoices = spark.readStream.schema(INVOICES).parquet(invoices_source)
-    table = SnapshotTable(
-        spark, f"{root}/invoice_groups", INVOICE_STATE, ["order_id", "invoice_reference"],
-        part_of=F.floor(F.col("order_id") / F.lit(ORDER_ID_RANGE)),
-    )
-    query = (
-        invoices.writeStream.foreachBatch(lambda batch, epoch: table.add(AGG.invoice_groups(batch), epoch))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with LayeredSums(spark, f"{root}/invoice_groups", INVOICE_STATE, ["order_id", "invoice_reference"]) as table:
+        query = (
+            invoices.writeStream.foreachBatch(lambda batch, epoch: table.add(AGG.invoice_groups(batch), epoch))
+            .option("checkpointLocation", f"{root}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     rows = REP.order_summary_rows(orders, suppliers, table.read())
     return REP.format_order_summary(rows)

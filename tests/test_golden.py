@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from ordermill.operators import aggregates as AGG
 from ordermill.plans import load as L
 from ordermill.plans import reports as REP
 from rows import staging
@@ -82,6 +83,14 @@ def test_order_summary_report(loaded):
     ]
 
 
+def test_invoice_totals(loaded):
+    totals = AGG.invoice_totals(loaded.orders, loaded.suppliers, loaded.invoices)
+    assert sorted((r["order_ref"], r["supplier_name"], r["invoice_reference"], r["invoice_total"]) for r in totals.collect()) == [
+        ("1", "ACME-TOOLS LTD", "INV-1", Decimal("10000")), ("2", "bolt co", None, None),
+        ("21", "bolt co", "INV-2", Decimal("100")), ("3", "Cog Inc", "INV-3", Decimal("500")),
+    ]
+
+
 def test_median_order_details(spark, loaded):
     details = REP.median_order_details(spark, loaded.orders, loaded.suppliers, loaded.invoices)
     assert [tuple(r) for r in details.collect()] == [(2, "31-AUG-2024", "Bolt Co", "2,500.50", "Open", "No Invoices")]

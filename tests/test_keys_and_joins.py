@@ -76,19 +76,17 @@ def test_median_edge_cases(spark, values, median, nearest):
     assert n["nearest_total"] == nearest
 
 
-def test_median_narrows_a_large_column(spark, monkeypatch):
-    monkeypatch.setattr(MED, "FINAL_DISTINCT", 200)
-    # A third of the rows hold the same value; the rest are distinct.
-    df = spark.range(0, 30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(777)).otherwise(F.col("id")).cast("decimal(28,6)").alias("order_total_amount")
-    )
-    values = sorted(int(r[0]) for r in df.collect())
-    n = len(values)
-    lower, upper = values[(n + 1) // 2 - 1], values[n // 2]
-    got = MED.kth_smallest(df, "order_total_amount", [(n + 1) // 2, n // 2 + 1])
-    assert got == [Decimal(lower), Decimal(upper)]
-    got = MED.kth_smallest(df, "order_total_amount", [1, 12345, n])
-    assert got == [Decimal(values[0]), Decimal(values[12344]), Decimal(values[-1])]
+@pytest.mark.parametrize("bins", [3, 10_000])
+def test_ranks_of_a_column_with_ties_and_extremes(spark, monkeypatch, bins):
+    monkeypatch.setattr(MED, "BINS", bins)
+    # A third of the rows hold the same value; the rest are distinct, from the least to the largest decimal.
+    values = [Decimal("777.000001") if n % 3 == 0 else Decimal(n * n).scaleb(-6) - 5 for n in range(900)]
+    values += [Decimal("9" * 28).scaleb(-6), -Decimal("9" * 28).scaleb(-6)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "order_total_amount decimal(28,6)")
+    n, ordered = len(values), sorted(values)
+    ranks = [(n + 1) // 2, n // 2 + 1, 1, 2, n, n + 1, 0, 620]
+    assert MED.kth_smallest(df, "order_total_amount", ranks) == [ordered[k - 1] if 1 <= k <= n else None for k in ranks]
+    assert MED.kth_smallest(df, "order_total_amount", []) == []
 
 
 def test_only_hot_keys_are_replicated(spark):

@@ -11,6 +11,7 @@ from ordermill.plans import load as L
 from ordermill.plans import migrations as M
 from ordermill.sources.store import LoadStore
 from ordermill.streaming import jobs as STREAM
+from ordermill.streaming import layers
 from ordermill.schema import TABLES
 from rows import staging
 from test_golden import GOLDEN
@@ -198,19 +199,21 @@ def test_streaming_load_over_several_batches_with_a_restart(spark):
     assert store.read("orders").select("order_id").distinct().count() == store.read("orders").count()
 
 
-def test_snapshot_rewrites_only_touched_parts(spark):
-    from pyspark.sql import types as T
-
-    from ordermill.streaming.snapshots import SnapshotTable
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
-    table = SnapshotTable(spark, fresh("snap"), schema, ["k"], part_of=F.floor(F.col("k") / 10))
-    table.add(spark.createDataFrame([(1, 1), (15, 1), (25, 1)], schema), 0)
-    table.add(spark.createDataFrame([(15, 2), (16, 1)], schema), 1)
-    table.add(spark.createDataFrame([(15, 9)], schema), 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (15, 3), (16, 1), (25, 1)]
-    parts = {r["part"]: r["path"] for r in table._current_parts().collect()}
-    assert "v-000000000000" in parts["0"] and "v-000000000001" in parts["1"] and "v-000000000000" in parts["2"]
+def test_layers_of_sums_merge_and_count_each_batch_once(spark, monkeypatch):
+    monkeypatch.setattr(layers, "LAYERS_PER_LEVEL", 2)
+    root, expected = fresh("layers"), {}
+    for run in range(2):
+        with layers.LayeredSums(spark, root, "k long, v long", ["k"]) as table:
+            for turn, epoch in enumerate([0, 0, 1, 2] if run == 0 else [2, 3, 4]):
+                # Invented sums; a repeated epoch is a replayed batch.
+                batch = [(epoch, 1), (7, epoch), (None, 2)]
+                table.add(spark.createDataFrame(batch, table.schema), epoch)
+                if turn != 1 - run:
+                    for k, v in batch:
+                        expected[k] = expected.get(k, 0) + v
+        assert {r["k"]: r["v"] for r in table.read().collect()} == expected
+    assert table.layers().count() < 5
+    assert len(list(Path(root, "layers").glob("layer=*"))) < 5 + 2
 
 
 def test_two_feeds_into_one_store_lose_nothing(spark):
