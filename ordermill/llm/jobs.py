@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import decontamination, mixing, near_duplicates, neighbours, repeated_text
-from ordermill.llm import secret_scan, token_counts, token_files, toxicity, url_filter
+from ordermill.llm import secret_scan, similar_vectors, token_counts, token_files, toxicity, url_filter, vector_codes
 
 URL_RULES = (
     ("com/", "allow"),
@@ -102,3 +102,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontamination.contained_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every vector, with the error it makes."""
+    return vector_codes.encode_vectors(read(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and the group of every vector among those of its label."""
+    return similar_vectors.similar_vectors(read(spark, folder, "embeddings"))
