@@ -148,7 +148,8 @@ def _ties(suffixes: DataFrame, reach: int, purpose: str) -> DataFrame:
             if len(places):
                 blocks.append(block)
                 found.append(places[_outermost(places, reach)].astype("<u4").tobytes())
-        return pd.DataFrame({"block": blocks, "places": found})
+        # Without a type, empty columns would count as numbers.
+        return pd.DataFrame({"block": blocks, "places": found}, dtype=object)
 
     found = suffixes.groupBy("bucket").applyInPandas(recurring, "block string, places binary")
     # A block's places are bounded by its bytes.
