@@ -117,8 +117,9 @@ class WholeTextTokenizer:
         A segment stands for itself after one space, unless it starts with a
         line feed or with the mark for "no space before".
         """
-        separators = text.count(" ") + text.count("\n")
-        if _NO_SPACE in text or len(text.split()) != separators + 1:
+        words, separators = text.split(), text.count(" ") + text.count("\n")
+        # So many words, and no other white space: every separator stands alone between two words.
+        if _NO_SPACE in text or len(words) != separators + 1 or len(text) - len("".join(words)) != separators:
             return None
         return (_NO_SPACE + text).replace("\n", " \n").split(" ")
 
