@@ -79,10 +79,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by pattern, a digest of the patterns' spans, and all spans."""
     docs = read(spark, folder, "documents")
     found = secret_scan.scan_secrets(docs, secret_scan.labelled_samples(docs))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(secret_scan.KINDS[:3])
-    ]
+    counts = [secret_scan.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
     digest = F.sha2(secret_scan.written(F.col("base")).cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
 

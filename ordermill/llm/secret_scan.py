@@ -21,7 +21,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"[0-9a-f]{32,}"
 ASSIGNED_CHARS = 8
 # Strings the models judge.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 # Characters told apart; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -136,6 +136,11 @@ def scan_secrets(docs: DataFrame, samples: DataFrame, id_col: str = "doc_id", te
     return found.select(F.col("id").alias(id_col), "base", F.array_sort(F.concat("base", free)).alias("spans"))
 
 
+def count_of(spans: Column, kind: str) -> Column:
+    """How many of the spans are of a kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == KINDS.index(kind))).cast("long")
+
+
 def written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(k) for k in KINDS])

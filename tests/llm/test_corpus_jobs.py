@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm import decontamination, mixing, near_duplicates, neighbours, repeated_text
+from ordermill.llm import decontamination, jobs, mixing, near_duplicates, neighbours, repeated_text
 from ordermill.llm import secret_scan, token_counts, token_files, toxicity, url_filter
 from ordermill.llm.components import connected_components
 from ordermill.llm.tokenizer import WholeTextTokenizer
@@ -148,6 +148,14 @@ def test_chunks_and_segments_count_as_the_whole_text(name):
     assert [token_counts.spliced_count(model, t, 400, 30) for t in odd] == whole
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
+def test_tokens_of_any_spacing_are_those_of_the_library():
+    model, draw = WholeTextTokenizer(BYTE_BPE), random.Random(5)
+    spaces = [" "] * 12 + ["\n", "\n", "\t", "\r\n", "\n\n\n", "  ", "\u00a0", "\u2003", "\x1c", ""]
+    texts = ["a\n\n\nb\tc\td"] + ["".join(draw.choice("abc.,!é1") * draw.randint(0, 2) + draw.choice(spaces) for _ in range(draw.randint(1, 12))) for _ in range(4000)]
+    assert [ids.tolist() for ids in model.encode(texts)] == model.encode_plain(texts)
+
+
 def test_toxicity_on_held_out_texts(spark):
     bad = ["horrid", "vile", "rotten"]
     rows = [(i, prose(i, 30) + (" " + bad[i % 3] + " " + bad[(i + 1) % 3] if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(600)]
@@ -175,6 +183,41 @@ def test_secrets(spark, corpus, nothing):
     assert secret_scan.scan_secrets(nothing, secret_scan.labelled_samples(nothing)).count() == 0
 
 
+def test_secrets_of_documents_equal_plain_regular_expressions(spark, tmp_path):
+    """Credentials and texts are made up for this test."""
+    draw = random.Random(9)
+    parts = ["password: hunter22", 'API_KEY="abcd', "token=zz9-plural/z.alpha", "AKIA" + "Q7" * 8, "AKIA123", "0f" * 20, "0f" * 9, "é", "secret"]
+    texts = [" ".join(draw.choice([*parts, prose(n, 4)]) for _ in range(n % 12)) for n in range(80)] + [None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    patterns = {
+        "assign": r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""",
+        "access": r"AKIA[A-Z0-9]+()()",
+        "hex": r"[0-9a-f]+()()",
+    }
+    for r in jobs.document_secrets(spark, str(tmp_path)).collect():
+        spans = []
+        for order, (kind, pattern) in enumerate(patterns.items()):
+            for m in re.finditer(pattern, texts[r["doc_id"]] or ""):
+                if len(m[2]) >= 8 if kind == "assign" else len(m[0]) >= {"access": 16, "hex": 32}[kind]:
+                    spans.append((m.start(), order, f"{kind}:{m.start()}:{m.end()}"))
+        written = [s for _, _, s in sorted(spans)]
+        counts = collections.Counter(s.split(":")[0] for s in written)
+        assert (r["n_assign"], r["n_access"], r["n_hex"]) == tuple(counts[k] for k in patterns)
+        assert r["base_sha256"] == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert set(filter(None, written)) <= set(r["spans"].split(","))
+
+
+def test_random_keys_without_digits_are_found(spark):
+    """All keys are made up for this test."""
+    keys = ["".join(random.Random(n).choices(secret_scan.ALPHABET[:52], k=18)) for n in range(300)]
+    words = [w for n in range(40) for w in prose(n, 50).split()]
+    samples = spark.createDataFrame([(k, True) for k in keys[:200]] + [(w, False) for w in words], "value string, secret boolean")
+    docs = spark.createDataFrame([(n, f"the {k} end") for n, k in enumerate(keys[200:])] + [(-1, "abcdefghijabcdefghij bad_decade_faced")], "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(docs, samples).select("doc_id", secret_scan.written(F.col("spans")).alias("spans")).collect()}
+    assert sum(found[n] == "random:4:22" for n in range(100)) >= 95
+    assert found[-1] == ""
+
+
 def test_secret_samples_come_from_all_documents(spark):
     """The one key, made up for this test, counts however many documents surround it."""
     text = F.when(F.col("id") % 10_000 == 0, "password: abcd1234efgh").otherwise("ordinary")
@@ -200,6 +243,14 @@ def test_repeated_passages(spark, corpus, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    texts = [prose(300 + n, 150) for n in range(5)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found} == {
+        (n, 0, 0, hashlib.sha256(t.encode()).hexdigest()) for n, t in enumerate(texts)
+    }
+
+
 def test_repeated_passages_over_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 5_000)
     shared = [prose(40 + i, 120 + 40 * i) for i in range(4)]
