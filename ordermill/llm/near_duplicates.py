@@ -11,11 +11,13 @@ coordinate are thrown at again up to a later rank.  Two documents agree in a
 coordinate with a chance equal to their weighted Jaccard similarity.
 
 Bands of coordinates are then joined.  Documents with equal words are first
-reduced to one.  In a bucket every document is paired with one hub, and pairs
-are verified on the whole texts.  A hub is then done with its bucket.  While
-documents of different groups are left in a bucket, they are paired with more
-hubs, so in the end every two documents of a bucket are in one group or have
-been compared.
+reduced to one.  In a bucket every document is paired with the first one, and
+pairs are verified on the whole texts, which settles copies of one original.
+Where documents of different groups are left in a bucket, as among the many
+texts of one template, the buckets that share documents form a family, and
+every two documents of a family are compared.  A family is cut into parts of
+bounded size, each two parts meet in one task, and shared shingles are counted
+for all their documents at once, so pairs are never listed.
 """
 
 from __future__ import annotations
@@ -31,14 +33,17 @@ from pyspark.sql import functions as F
 from ordermill.llm.components import connected_components
 from ordermill.llm.tokenizer import slices
 from ordermill.llm.words import mix, shingle_hashes, word_hashes
+from ordermill.operators.joins import lookup
 from ordermill.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares no band with a chance of 0.00007.
 BANDS, ROWS = 24, 5
-# From pass to pass a bucket gets so many times more hubs.
-MORE_HUBS = 16
+# Bytes of text of one part of a family, and documents of one.
+PART_BYTES, PART_DOCS = 8_000_000, 1024
+# Bytes of text that meet in one task, about.
+TASK_BYTES = 16_000_000
 _TO_UNIT = 2.0**-53
 
 
@@ -120,22 +125,78 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _with_hubs(buckets: DataFrame, drawn: int) -> DataFrame:
-    """The buckets that hold several classes, with their hubs marked: the smallest id and about ``drawn`` others."""
+def _mixed(buckets: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several classes, with the smallest id of their bucket."""
     mixed = (
         buckets.groupBy("bucket")
-        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .agg(F.min("id").alias("first"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low <> high")
     )
-    hub = (F.col("id") == F.col("first")) | (F.pmod(F.xxhash64("id", "bucket", F.lit(drawn)), F.col("n")) < drawn)
-    return buckets.join(mixed, "bucket").select("id", "bucket", "class", hub.alias("hub"))
+    return buckets.join(mixed, "bucket").select("id", "bucket", "class", "first")
 
 
-def _hub_pairs(marked: DataFrame) -> DataFrame:
-    """Each document of a bucket with the bucket's hubs of other classes, every pair once."""
-    hubs = marked.where("hub").select("bucket", F.col("id").alias("b"), F.col("class").alias("b_class"))
-    pairs = marked.join(hubs, "bucket").where("class <> b_class and (not hub or id > b)")
-    return pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+def similar_groups(texts: list[str], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that join each text to its group, from all similar pairs across parts, or within the only part."""
+    hashes, sizes = word_hashes(texts)
+    shingles, text = shingle_hashes(hashes, sizes, SHINGLE_WORDS)
+    weight = np.bincount(text, minlength=len(texts))
+    _, unit, holders = np.unique(weighted_units(shingles, text), return_inverse=True, return_counts=True)
+    shared = holders[unit] > 1
+    # A text that shares too little with all others together is like none of them.
+    able = np.bincount(text[shared], minlength=len(texts)) >= SIMILARITY * weight - 1e-9
+    held = shared & able[text]
+    rows, row = np.unique(text[held], return_inverse=True)
+    _, column = np.unique(unit[held], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(rows), len(rows)), np.float32)
+    width = max(1, 4_000_000 // max(1, len(rows)))
+    cuts = np.searchsorted(column, np.arange(0, column[-1] + width + 1, width)) if len(column) else []
+    for n, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+        has = np.zeros((len(rows), width), np.float32)
+        has[row[start:end], column[start:end] - n * width] = 1
+        both += has @ has.T
+    heavy, part = weight[rows], parts[rows]
+    a, b = np.nonzero(both >= SIMILARITY * (heavy[:, None] + heavy - both) - 1e-6)
+    counted = (a < b) & ((part[a] != part[b]) | (len(np.unique(parts)) == 1))
+    a, b = a[counted], b[counted]
+    group, before = np.arange(len(rows)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        np.minimum.at(group, a, before[b])
+        np.minimum.at(group, b, before[a])
+    joined = np.flatnonzero(group != np.arange(len(rows)))
+    return rows[joined], rows[group[joined]]
+
+
+def _family_links(rest: DataFrame, texts: DataFrame, id_type: str) -> DataFrame:
+    """Links between the documents left in mixed buckets, each family of buckets compared in full."""
+    families = materialize(connected_components(rest.select(F.col("id").alias("a"), F.col("first").alias("b"))), "families")
+    sized = families.join(texts.select(F.col("id").alias("node"), F.octet_length("text").alias("bytes")), "node")
+    parts = F.greatest(F.ceil(F.sum("bytes") / PART_BYTES), F.ceil(F.count(F.lit(1)) / PART_DOCS))
+    cut = materialize(sized.groupBy("component").agg(parts.alias("parts"), F.sum("bytes").alias("bytes")), "family-sizes")
+    total = cut.agg(F.coalesce(F.sum(F.col("bytes") * F.col("parts")), F.lit(0))).first()[0]
+    dealt = lookup(families, cut.select("component", "parts"), "component", salt_by="node")
+    meeting = (
+        dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("low", F.least("part", "other"))
+        .withColumn("high", F.greatest("part", "other"))
+        .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(1 + total // TASK_BYTES)))
+    )
+    met = meeting.select("node", F.xxhash64("component").alias("family"), "part", "low", "high", "task").join(
+        texts.select(F.col("id").alias("node"), "text"), "node"
+    )
+
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        found = [task.iloc[:0][["node", "node"]].set_axis(["a", "b"], axis=1)]
+        for (_, low, high), docs in task.groupby(["family", "low", "high"], sort=False):
+            if low == high or docs["part"].nunique() == 2:
+                a, b = similar_groups(docs["text"].tolist(), docs["part"].to_numpy())
+                found.append(pd.DataFrame({"a": docs["node"].iloc[a].to_numpy(), "b": docs["node"].iloc[b].to_numpy()}))
+        return pd.concat(found)
+
+    return materialize(met.groupBy("task").applyInPandas(compare, f"a {id_type}, b {id_type}"), "family-links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,7 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     not the number of all similar documents.  Texts with equal words are always
     one class.  Null texts and texts without words are a class each, keeping
     their id.  Null ids come back with a null class.  ``id_col`` may be any
-    sortable column, struct columns too.
+    sortable column, struct columns too, and names one text: where an id may
+    occur with different texts, add a hash of the text to it, as
+    ``one_of_each`` does.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -160,20 +223,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = materialize(
         rows.join(involved, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")), "texts"
     )
-    marked = materialize(_with_hubs(buckets.withColumn("class", F.col("id")), 0), "hubs")
-    links, drawn = None, 1
-    while links is None or not marked.isEmpty():
-        pairs = _hub_pairs(marked)
-        compared = (
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
-        )
-        found = materialize(compared.mapInPandas(_similar, f"a {id_type}, b {id_type}"), "similar")
-        links = found if links is None else links.union(found)
+    # Every document of a bucket meets the bucket's first one.
+    first = buckets.groupBy("bucket").agg(F.min("id").alias("b"))
+    pairs = buckets.join(first, "bucket").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    compared = (
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
+    )
+    links = materialize(compared.mapInPandas(_similar, f"a {id_type}, b {id_type}"), "similar")
+    classes = materialize(connected_components(links), "classes")
+    others = buckets.join(first, "bucket").where("id <> b").select("id", "bucket")
+    by_class = others.join(classes.withColumnRenamed("node", "id"), "id", "left")
+    rest = materialize(_mixed(by_class.select("id", "bucket", F.coalesce("component", "id").alias("class"))), "mixed-buckets")
+    if not rest.isEmpty():
+        links = links.union(_family_links(rest, texts, id_type))
         classes = connected_components(links)
-        drawn *= MORE_HUBS
-        rest = marked.where("not hub").select("id", "bucket").join(classes.withColumnRenamed("node", "id"), "id", "left")
-        marked = materialize(_with_hubs(rest.select("id", "bucket", F.coalesce("component", "id").alias("class")), drawn), "hubs")
     ends = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     by_words = (
         distinct.select("words", F.col("id").alias("node"))
@@ -195,7 +259,9 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     their text, and of rows alike in id and text one stays.  Rows without
     words all stay.
     """
-    key = F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(2**62)).alias("id"), F.xxhash64(text_col).alias("text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    stand_in = F.lit("" if kind == "string" else 0).cast(kind)
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.coalesce(id_col, stand_in).alias("id"), F.xxhash64(text_col).alias("text"))
     boxed = docs.select(F.struct("*").alias("row"), key.alias("doc"))
     narrow = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
     judged = near_duplicates(narrow, id_col="doc").groupBy("doc").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n"))

@@ -76,6 +76,33 @@ def test_near_duplicates_among_many_documents_of_one_template(spark):
     assert len(set(group)) > 40
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
+    named = docs.select(F.format_string("text %03d", "doc_id").alias("doc_id"), "text")
+    assert {r["doc_id"] for r in near_duplicates.one_of_each(named).collect()} == {f"text {g:03d}" for g in group}
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_similar_groups_equal_brute_force(parts):
+    draw = random.Random(4)
+    texts = []
+    for n in range(60):
+        words = prose(500 + n % 6, 90).split()
+        for at in draw.sample(range(90), draw.randint(0, 4)):
+            words[at] = f"changed{n}"
+        texts.append(" ".join(words))
+    part = np.arange(60) % parts
+    shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+
+    def grouped(pairs):
+        group = list(range(60))
+        for a, b in pairs:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+        return group
+
+    alike = lambda a, b: len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])
+    pairs = [(a, b) for b in range(60) for a in range(b) if (parts == 1 or part[a] != part[b]) and alike(a, b)]
+    assert 0 < len(set(grouped(pairs))) < 60
+    assert grouped(zip(*near_duplicates.similar_groups(texts, part))) == grouped(pairs)
 
 
 def test_dart_signatures_estimate_weighted_similarity():
