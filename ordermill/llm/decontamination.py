@@ -5,8 +5,8 @@ its distinct five-word shingles.  Items are partitioned by their number of
 shingles.  The MinHash signature of an item is its lowest shingle hashes, one
 more than an item of its partition may miss, so a document that contains the
 item always shares at least one of them: the search loses nothing, however
-long the document.  Pairs that share a signature hash are then verified by
-counting the item's shingles in the document exactly.
+long the document.  Documents are joined with the signatures alone; only for
+the pairs found are the item's other shingles counted in the document.
 
 Most shingles of a corpus are in no item.  A filter of fixed size, built from
 the items' shingles, drops them inside the row, before anything is shuffled;
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.expressions import once
+from ordermill.session import materialize
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -45,23 +46,17 @@ def _shingles(words: Column, starts: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, SHINGLE_WORDS), " ")))
 
 
-def _item_shingles(items: DataFrame, item_col: str, text_col: str, containment: float) -> DataFrame:
-    """Each distinct item's shingles, with the item's size and whether its signature holds them."""
+def _item_shingles(items: DataFrame, containment: float) -> DataFrame:
+    """The shingles of each distinct set of them, with the set's size and whether its signature holds them."""
     distinct = (
-        items.select(
-            F.col(item_col).alias("item"),
-            once(_words(F.col(text_col)), lambda words: _shingles(words, _starts(words))).alias("shingles"),
-        )
-        .where(F.size("shingles") > 0)
-        .groupBy("shingles")
-        .agg(F.min("item").alias("item"), F.count(F.lit(1)).alias("item_copies"))
+        items.dropDuplicates(["set"])
         .withColumn("n_shingles", F.size("shingles"))
         .withColumn("partition_size", F.pow(F.lit(2), F.ceil(F.log2("n_shingles"))))
         .withColumn("signature", F.floor(F.col("partition_size") * F.lit(1 - containment) + F.lit(1e-9)) + 1)
     )
     by_hash = F.array_sort(F.transform("shingles", lambda s: F.struct(F.xxhash64(s).alias("hash"), s.alias("shingle"))))
-    return distinct.select("item", "item_copies", "n_shingles", "signature", F.posexplode(by_hash).alias("place", "entry")).select(
-        "item", "item_copies", "n_shingles", "entry.shingle", (F.col("place") < F.col("signature")).alias("in_signature")
+    return distinct.select("set", "n_shingles", "signature", F.posexplode(by_hash).alias("place", "entry")).select(
+        "set", "n_shingles", "entry.shingle", (F.col("place") < F.col("signature")).alias("in_signature")
     )
 
 
@@ -91,12 +86,17 @@ def contained_items(
 ) -> DataFrame:
     """Pairs of a document and an item it contains, with the exact share of the item's shingles found.
 
-    Items with the same shingles are searched once and reported under their
-    smallest id with their number.  Null texts and texts of fewer than five
+    Items with the same shingles are searched once and all reported.  Items
+    without an id are left out.  Null texts and texts of fewer than five
     words have no shingle, contain nothing and are contained nowhere.
     Documents that share an id are judged as one.
     """
-    wanted = _item_shingles(items, item_col, item_text_col, containment)
+    shingled = items.where(F.col(item_col).isNotNull()).select(
+        F.col(item_col).alias("item"), once(_words(F.col(item_text_col)), lambda words: _shingles(words, _starts(words))).alias("shingles")
+    )
+    named = F.sha2(F.to_json(F.array_sort("shingles")), 256).alias("set")
+    known = materialize(shingled.where(F.size("shingles") > 0).select("*", named), "items")
+    wanted = materialize(_item_shingles(known, containment), "item-shingles")
     taken = _filter_bytes(wanted)
 
     def maybe_wanted(words: Column):
@@ -106,20 +106,23 @@ def contained_items(
         return _shingles(words, F.filter(_starts(words), maybe_wanted(words)))
 
     # explode_outer, since a filter for explode would be pushed down and split every text twice.
-    found = (
+    found = materialize(
         docs.select(F.col(id_col).alias("id"), F.explode_outer(once(_words(F.col(text_col)), possible)).alias("shingle"))
         .where(F.col("shingle").isNotNull())
-        .distinct()
+        .distinct(),
+        "document-shingles",
     )
+    candidates = found.join(wanted.where("in_signature").select("shingle", "set"), "shingle").select("id", "set").distinct()
     return (
-        found.join(wanted, "shingle")
-        .groupBy("id", "item", "item_copies", "n_shingles")
-        .agg(F.count(F.lit(1)).alias("n_found"), F.max("in_signature").alias("searched"))
-        .where(F.col("searched") & (F.col("n_found") >= F.col("n_shingles") * F.lit(containment) - F.lit(1e-9)))
+        candidates.join(wanted.drop("in_signature"), "set")
+        .join(found, ["id", "shingle"])
+        .groupBy("id", "set", "n_shingles")
+        .agg(F.count(F.lit(1)).alias("n_found"))
+        .where(F.col("n_found") >= F.col("n_shingles") * F.lit(containment) - F.lit(1e-9))
+        .join(known.select("set", "item"), "set")
         .select(
             F.col("id").alias(id_col),
             F.col("item").alias(item_col),
-            "item_copies",
             "n_shingles",
             (F.col("n_found") / F.col("n_shingles")).alias("containment"),
         )

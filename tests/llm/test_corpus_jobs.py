@@ -89,7 +89,7 @@ def test_similar_groups_equal_brute_force(parts):
         for at in draw.sample(range(90), draw.randint(0, 4)):
             words[at] = f"changed{n}"
         texts.append(" ".join(words))
-    part = np.arange(60) % parts
+    part = np.arange(60) // 6 % parts
     shingles = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
 
     def grouped(pairs):
@@ -330,14 +330,35 @@ def test_benchmark_items_in_long_documents(spark, corpus, nothing):
         "doc_id long, text string",
     )
     items = spark.createDataFrame([(7, item), (8, item), (9, "too short"), (None, None)], "item_id long, text string")
-    found = {(r["doc_id"], r["item_id"], r["item_copies"], round(r["containment"], 3)) for r in decontamination.contained_items(docs, items).collect()}
-    assert found == {(1, 7, 2, 1.0), (2, 7, 2, round(23 / 26, 3))}
+    found = sorted((r["doc_id"], r["item_id"], round(r["containment"], 3)) for r in decontamination.contained_items(docs, items).collect())
+    assert found == [(1, 7, 1.0), (1, 8, 1.0), (2, 7, round(23 / 26, 3)), (2, 8, round(23 / 26, 3))]
     assert sorted(r["doc_id"] for r in decontamination.without_contained_items(docs, items).collect()) == [3, 4, 5]
     kept = decontamination.without_contained_items(corpus, items)
     assert kept.columns == corpus.columns and kept.count() == 11
     assert decontamination.contained_items(nothing, items.limit(0)).count() == 0
 
 
+def test_contained_items_equal_brute_force(spark):
+    """Items of all lengths, some cut short, changed or spread inside longer texts."""
+    draw = random.Random(6)
+    items = [prose(700 + n, draw.randint(3, 60)) for n in range(40)]
+    texts = []
+    for n in range(120):
+        words = draw.choice(items).split()
+        for _ in range(draw.randint(0, 3)):
+            words[draw.randrange(len(words))] = "changed"
+        texts.append(" ".join([prose(800 + n, draw.randint(0, 80)), *words[draw.randint(0, 4) :], prose(900 + n, draw.randint(0, 80))]))
+    cut = lambda text: {tuple(w[i : i + 5]) for w in [text.split()] for i in range(len(w) - 4)}
+    expected = {
+        (d, i): len(wanted & held) / len(wanted)
+        for d, held in enumerate(map(cut, texts)) for i, wanted in enumerate(map(cut, items))
+        if wanted and len(wanted & held) >= 0.8 * len(wanted) - 1e-9
+    }
+    frames = [spark.createDataFrame(list(enumerate(rows)), schema) for rows, schema in ((texts, "doc_id long, text string"), (items, "item_id long, text string"))]
+    assert len(expected) > 20
+    assert {(r["doc_id"], r["item_id"]): r["containment"] for r in decontamination.contained_items(*frames).collect()} == expected
+
+
 def test_every_pipeline_stage_takes_odd_and_no_rows(spark, corpus, nothing):
     assert near_duplicates.one_of_each(nothing).count() == near_duplicates.near_duplicates(nothing).count() == 0
     assert re.fullmatch("0", str(neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count()))
