@@ -21,9 +21,9 @@ from itertools import chain
 import numpy as np
 
 # Segments one worker process remembers before it starts afresh (about 150 bytes each).
-REMEMBERED_SEGMENTS = 1_000_000
+REMEMBERED_SEGMENTS = 800_000
 # Characters handled at once, which bounds the memory of a batch of long texts.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 _NO_SPACE = "\0"
 _CLOSING = ".,;:!?"
 
