@@ -89,3 +89,28 @@ def invoice_reference_lists(invoices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("invoice_rows"),
         F.expr("listagg(invoice_reference, '|') WITHIN GROUP (ORDER BY invoice_reference)").alias("invoice_references"),
     )
+
+
+def supplier_orders(suppliers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each supplier with its orders counted and totalled."""
+    per_supplier = orders.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total_amount").cast(MONEY_SUM).alias("order_total")
+    )
+    return suppliers.join(per_supplier, "supplier_id", "left").select(
+        *suppliers.columns, F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "order_total"
+    )
+
+
+def supplier_contents(suppliers: DataFrame, orders: DataFrame, items: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each supplier with the orders, items and invoices that belong to it, counted, and its order total."""
+    per_order = orders.select("order_id", "supplier_id", "order_total_amount")
+    for name, rows in (("items", items), ("invoices", invoices)):
+        per_order = per_order.join(rows.groupBy("order_id").agg(F.count(F.lit(1)).alias(name)), "order_id", "left")
+    per_supplier = per_order.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("items").alias("items"),
+        F.sum("invoices").alias("invoices"),
+        F.sum("order_total_amount").cast(MONEY_SUM).alias("order_total"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("orders", "items", "invoices")]
+    return suppliers.join(per_supplier, "supplier_id", "left").select(*suppliers.columns, *counts, "order_total")

@@ -6,11 +6,14 @@ checks count the rows of each key value in every column at once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import cleaning as C
 from ordermill.operators import staging as S
+from ordermill.operators.projections import AMOUNT_COLUMNS
 from ordermill.schema import STAGING_CONTENT_COLUMNS
 from ordermill.sources.tables import Tables
 
@@ -52,6 +55,23 @@ def rejects_by_source_file(staging: DataFrame) -> DataFrame:
     )
 
 
+def silently_changed_amounts(staging: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS) -> DataFrame:
+    """Amounts that load without an error although more than commas and spaces was dropped from their text."""
+
+    def change(column: str) -> Column:
+        dropped = F.regexp_replace(column, "[0-9., ]", "")
+        value = C.amount(column)
+        found = F.struct(
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("raw_value"),
+            dropped.alias("dropped"),
+            value.alias("loaded_value"),
+        )
+        return F.when((dropped != "") & value.isNotNull(), found)
+
+    return staging.select("row_id", F.inline(F.array_compact(F.array(*[change(c) for c in columns]))))
+
+
 def repeated_staging_content(staging: DataFrame) -> DataFrame:
     """Groups of staging rows whose seventeen content columns are equal.
 

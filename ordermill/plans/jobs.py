@@ -19,16 +19,21 @@ from ordermill.operators import aggregates as AGG
 from ordermill.operators import joins as J
 from ordermill.operators import median as MED
 from ordermill.operators import projections as P
+from ordermill.operators import purchase_orders as PO
 from ordermill.operators import quality as Q
+from ordermill.operators import repair as FIX
 from ordermill.operators import staging as S
+from ordermill.operators import supplier_upkeep as UP
 from ordermill.operators import suppliers as SUP
 from ordermill.plans import load as L
 from ordermill.plans import migrations as M
+from ordermill.plans import purchase_order_load as POL
 from ordermill.plans import render as R
 from ordermill.plans import reports as REP
 from ordermill.schema import LINKED_TABLES, MONEY_SUM
-from ordermill.session import fresh_folder, materialize
+from ordermill.session import fresh_folder, materialize, scratch
 from ordermill.sources.store import LoadStore
+from ordermill.sources.table_set import TableSet
 from ordermill.sources.tables import Tables, read_raw_staging, read_staging, read_table, read_tables, stream_path
 from ordermill.streaming import jobs as STREAM
 
@@ -117,6 +122,10 @@ def late_staging_rows(spark: SparkSession, folder: str) -> DataFrame:
     return Q.late_staging_rows(read_staging(spark, folder))
 
 
+def silently_changed_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.silently_changed_amounts(read_staging(spark, folder))
+
+
 def invoice_status_variants(spark: SparkSession, folder: str) -> DataFrame:
     return Q.invoice_status_variants(read_staging(spark, folder), read_table(spark, folder, "invoices"))
 
@@ -125,13 +134,21 @@ def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_keys(read_tables(spark, folder))
 
 
+def repair_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the tables without copies, rows that lost their parent apart, and count both."""
+    tables = read_tables(spark, folder)
+    store = TableSet(spark, fresh_folder(spark, "repaired"))
+    store.publish(FIX.repaired_tables(tables), split_by=FIX.SET_ASIDE)
+    return FIX.repair_summary(tables, {t: store.read(t) for t in LINKED_TABLES})
+
+
 # ---------------------------------------------------------------- suppliers
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted rows with the columns the supplier jobs read, cleaned and written once."""
     prepared = S.prepare(read_staging(spark, folder)).select(
-        "row_id", "supplier_name", *SUP.RAW_ATTRIBUTES, "address", "town", "country", S.REASONS
+        "row_id", "received_at", "supplier_name", *SUP.RAW_ATTRIBUTES, "address", "town", "country", S.REASONS
     )
     return S.accepted(materialize(prepared, "supplier-rows"))
 
@@ -161,6 +178,25 @@ def discarded_supplier_attributes(spark: SparkSession, folder: str) -> DataFrame
     return SUP.discarded_supplier_attributes(_accepted(spark, folder))
 
 
+def supplier_history(spark: SparkSession, folder: str) -> DataFrame:
+    return UP.supplier_history(_accepted(spark, folder))
+
+
+def refresh_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the earlier load's suppliers with the newest details found in staging."""
+    store = TableSet(spark, fresh_folder(spark, "refreshed"))
+    store.publish({"suppliers": UP.refreshed_suppliers(read_table(spark, folder, "suppliers"), _accepted(spark, folder))})
+    return store.read("suppliers")
+
+
+def consolidate_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish suppliers without repeated names and the orders moved to them, and total those orders."""
+    store = TableSet(spark, fresh_folder(spark, "consolidated"))
+    suppliers, orders = UP.merged_suppliers(read_table(spark, folder, "suppliers"), read_table(spark, folder, "orders"))
+    store.publish({"suppliers": suppliers, "orders": orders})
+    return AGG.supplier_orders(store.read("suppliers"), store.read("orders"))
+
+
 # ---------------------------------------------------------------- load pieces
 
 
@@ -232,6 +268,29 @@ def first_order_at_amount(spark: SparkSession, folder: str, amount: Decimal | No
     return MED.first_order_at_amount(orders, read_table(spark, folder, "suppliers"), amount)
 
 
+# ---------------------------------------------------------------- purchase orders
+
+
+def purchase_order_balances(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return PO.purchase_order_balances(t.orders, t.order_items, t.invoices)
+
+
+def spend_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.spend_by_region(read_table(spark, folder, "orders"), read_table(spark, folder, "suppliers"))
+
+
+def payables_ageing(spark: SparkSession, folder: str, as_of: dt.date = J.DEFAULT_PERIOD[1]) -> DataFrame:
+    t = read_tables(spark, folder)
+    return PO.payables_ageing(t.invoices, t.orders, t.suppliers, as_of)
+
+
+def purchase_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    documents = PO.purchase_order_documents(t.orders, t.suppliers, t.order_items, t.invoices)
+    return PO.stored_documents(documents, fresh_folder(spark, "documents"))
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -365,6 +424,15 @@ def migrate_into_existing(spark: SparkSession, folder: str) -> DataFrame:
     return M.migrate_into_existing(spark, read_staging(spark, folder), read_tables(spark, folder), fresh_folder(spark, "append"))
 
 
+def migrate_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load staging with one order per purchase order and publish all tables together."""
+    store = TableSet(spark, fresh_folder(spark, "purchase-orders"))
+    with scratch(spark):
+        store.publish(POL.purchase_order_tables(read_staging(spark, folder)))
+    tables = [store.read(t) for t in ("orders", "suppliers", "order_items", "invoices", "order_rows")]
+    return POL.loaded_purchase_orders(*tables)
+
+
 def migrate_rerun_appends(spark: SparkSession, folder: str) -> DataFrame:
     return M.migrate_rerun_appends(spark, read_staging(spark, folder), fresh_folder(spark, "rerun"))
 
@@ -434,6 +502,19 @@ def stream_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return STREAM.loaded_rows(store)
 
 
+def stream_backfill_and_live(spark: SparkSession, folder: str, live_from: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Stream an archive feed and a live feed of staging rows into one store, each with its own progress."""
+    root = fresh_folder(spark, "two-feeds")
+    store = LoadStore(spark, f"{root}/tables")
+    live = F.col("received_at") >= F.lit(live_from).cast("timestamp_ntz")
+    for feed, rows in (("archive", ~live), ("live", live)):
+        STREAM.stream_load(spark, stream_path(folder), store, f"{root}/_checkpoint-{feed}", rows=rows)
+    t = store.tables()
+    return AGG.supplier_contents(t.suppliers, t.orders, t.order_items, t.invoices).select(
+        "supplier_name", "orders", "items", "invoices", "order_total"
+    )
+
+
 def stream_conversion_errors(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_folder(spark, "stream-errors")
     return STREAM.stream_conversion_errors(spark, stream_path(folder), f"{root}/errors", f"{root}/_checkpoint")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,9 +73,15 @@ def stream_load(
     checkpoint: str,
     files_per_batch: int | None = None,
     on_written: Callable[[str], None] | None = None,
+    rows: Column | None = None,
 ) -> None:
-    """Run the streaming load over every file now in ``source`` and stop."""
+    """Run the streaming load over every file now in ``source`` and stop.
+
+    ``rows`` is a condition on the staging rows that belong to this feed.
+    """
     stream = read_staging_stream(spark, source, files_per_batch)
+    if rows is not None:
+        stream = stream.where(rows)
     query = (
         stream.writeStream.foreachBatch(load_batch(store, checkpoint, on_written))
         .option("checkpointLocation", checkpoint)
