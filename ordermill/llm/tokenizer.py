@@ -24,6 +24,8 @@ import numpy as np
 REMEMBERED_SEGMENTS = 800_000
 # Characters handled at once, which bounds the memory of a batch of long texts.
 SLICE_CHARS = 1_000_000
+# Characters of new segments encoded as one text.
+LINE_CHARS = 20_000
 _NO_SPACE = "\0"
 _CLOSING = ".,;:!?"
 
@@ -84,6 +86,10 @@ class WholeTextTokenizer:
                 for t in rules.get("added_tokens", [])
             )
         )
+        if self.by_segment:
+            # One byte is one token.
+            [self.line_feed], *marks = self.encode_plain(["\n", *_CLOSING])
+            self.marks = {c: ids[0] for c, ids in zip(_CLOSING, marks)}
 
     def _forget(self) -> None:
         self.segments = _Segments()
@@ -123,24 +129,45 @@ class WholeTextTokenizer:
             return None
         return (_NO_SPACE + text).replace("\n", " \n").split(" ")
 
+    def _encode_stems(self, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of texts without line feeds, one after the other, and the first id and size of each.
+
+        They are encoded many at a time with line feeds between them, which the
+        library always splits off and no other text gives the id of.
+        """
+        lines = ["\n".join(stems[a:b]) for a, b in slices(stems, LINE_CHARS)]
+        found = [np.array([*ids, self.line_feed], np.uint32) for ids in self.encode_plain(lines)]
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(ids == self.line_feed)
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        return ids, starts, ends - starts
+
     def _learn(self) -> None:
         """Encode the segments that no earlier text had."""
         fresh, self.segments.fresh = self.segments.fresh, []
         if not fresh:
             return
-        stems, tails = [], []
+        stems: dict[str, int] = {}
+        which, lead, tail = [], [], []
         for s in fresh:
             closed = len(s) > 2 and s[-1] in _CLOSING and s[-2].isalpha()
             stem = s[:-1] if closed else s
-            tails.append(s[-1] if closed else "")
-            stems.append(stem[1:] if stem[0:1] == _NO_SPACE else stem if stem[0:1] == "\n" else " " + stem)
-        distinct = {s: i for i, s in enumerate(dict.fromkeys(stems))}
-        encoded = self.encode_plain(list(distinct))
-        marks = dict(zip(_CLOSING, self.encode_plain(list(_CLOSING))))
-        marks[""] = []
-        lists = [encoded[distinct[s]] + marks[t] if t else encoded[distinct[s]] for s, t in zip(stems, tails)]
-        counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        new = np.fromiter(chain.from_iterable(lists), np.uint32, int(counts.sum()))
+            begins_line = stem[0] == "\n"
+            stem = stem[1:] if begins_line or stem[0] == _NO_SPACE else " " + stem
+            which.append(stems.setdefault(stem, len(stems)))
+            lead.append(begins_line)
+            tail.append(self.marks[s[-1]] if closed else -1)
+        ids, starts, sizes = self._encode_stems(list(stems))
+        which, lead, tail = np.array(which), np.array(lead), np.array(tail)
+        # A segment's ids: a line feed if it begins a line, those of its stem, its closing mark.
+        inner = sizes[which]
+        counts = inner + lead + (tail >= 0)
+        begin = np.cumsum(counts) - counts
+        new = np.empty(int(counts.sum()), np.uint32)
+        new[begin[lead]] = self.line_feed
+        new[(begin + counts - 1)[tail >= 0]] = tail[tail >= 0]
+        step = np.arange(inner.sum()) - np.repeat(np.cumsum(inner) - inner, inner)
+        new[np.repeat(begin + lead, inner) + step] = ids[np.repeat(starts[which], inner) + step]
         first, last = len(self.segments) - len(fresh), len(self.segments)
         while self.used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
@@ -148,7 +175,7 @@ class WholeTextTokenizer:
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
         self.ids[self.used : self.used + len(new)] = new
-        self.starts[first:last] = self.used + np.cumsum(counts) - counts
+        self.starts[first:last] = self.used + begin
         self.counts[first:last] = counts
         self.used += len(new)
 
