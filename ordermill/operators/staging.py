@@ -9,6 +9,8 @@ are formed, so an invalid row never creates a supplier.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,12 @@ from ordermill.functions import cleaning as C
 from ordermill.schema import WIDTHS
 
 REASONS = "reasons"
+FAILURES = "failures"
+# Landed texts that nothing reads once they are converted and their failures listed.
+CONVERTED = (
+    "received_at", "source_file", "order_ref", "order_date", "order_total_amount", "order_line_amount", "supp_address",
+    "invoice_date", "invoice_amount", "order_reference",
+)
 
 
 def _too_long(value: Column, width: int) -> Column:
@@ -67,7 +75,9 @@ def prepare(staging: DataFrame) -> DataFrame:
         (has_invoice & _too_long(F.col("invoice_description"), i["invoice_description"]), "invoice_description too long"),
     ]
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for cond, msg in rules])))
-    return df.withColumn(REASONS, reasons)
+    # Most rows break no rule, and building their list costs more than testing the rules.
+    broken = reduce(or_, [cond for cond, _ in rules])
+    return df.withColumn(REASONS, F.when(broken, reasons).otherwise(F.array().cast("array<string>")))
 
 
 def accepted(prepared: DataFrame) -> DataFrame:
@@ -135,10 +145,14 @@ def _failure(column: str, what: str, condition: Column) -> Column:
 def failures(staging: DataFrame) -> Column:
     """Array of (column_name, raw_value, message) for each failed conversion of a row.
 
-    Dates already parsed by :func:`prepare` (``order_day``, ``invoice_day``)
-    are reused rather than parsed again.
+    Values already converted by :func:`prepare` are reused: only those that
+    became NULL are looked at again.
     """
     cols = set(staging.columns)
+
+    def failed(converted: str, condition: Column) -> Column:
+        return F.col(converted).isNull() & condition if converted in cols else condition
+
     order_bad = (
         F.coalesce(F.col("order_date").isNotNull() & F.col("order_day").isNull(), F.lit(False))
         if "order_day" in cols
@@ -152,10 +166,10 @@ def failures(staging: DataFrame) -> Column:
     names_invoice = F.coalesce(F.col("invoice_reference").isNotNull() & (F.col("invoice_reference") != ""), F.lit(False))
     return F.array_compact(
         F.array(
-            _failure("order_ref", "Order Reference", C.order_reference_overflows("order_ref")),
-            _failure("order_total_amount", "Order Total Amount", C.amount_malformed("order_total_amount")),
-            _failure("order_line_amount", "Order Line Amount", C.amount_malformed("order_line_amount")),
-            _failure("invoice_amount", "Invoice Amount", C.amount_malformed("invoice_amount")),
+            _failure("order_ref", "Order Reference", failed("order_reference", C.order_reference_overflows("order_ref"))),
+            _failure("order_total_amount", "Order Total Amount", failed("order_total", C.amount_malformed("order_total_amount"))),
+            _failure("order_line_amount", "Order Line Amount", failed("line_amount", C.amount_malformed("order_line_amount"))),
+            _failure("invoice_amount", "Invoice Amount", failed("invoice_value", C.amount_malformed("invoice_amount"))),
             _failure("order_date", "Date Format", order_bad),
             _failure("invoice_date", "Date Format", names_invoice & invoice_bad),
         )
@@ -164,4 +178,5 @@ def failures(staging: DataFrame) -> Column:
 
 def conversion_errors(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every value a load fails to convert, rejected rows included, with the columns to keep."""
-    return staging.select("row_id", F.inline(failures(staging)), *keep)
+    found = F.col(FAILURES) if FAILURES in staging.columns else failures(staging)
+    return staging.select("row_id", F.inline(found), *keep)

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators import staging as S
@@ -85,9 +85,15 @@ class LoadOutput:
         return self._table("order_rows")
 
 
-def clean(staging: DataFrame) -> DataFrame:
-    """Staging rows (empty text already NULL) with converted values and broken rules, written once."""
-    return materialize(S.prepare(staging), "prepared-staging")
+def clean(staging: DataFrame, **digests: Column) -> DataFrame:
+    """Staging rows (empty text already NULL) with converted values, broken rules and failed conversions, written once.
+
+    Texts that have been converted are not kept.  ``digests`` are further
+    columns, which may be made of them.
+    """
+    prepared = S.prepare(staging)
+    listed = prepared.withColumns({S.FAILURES: S.failures(prepared), **digests})
+    return materialize(listed.drop(*S.CONVERTED), "prepared-staging")
 
 
 def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: list[str], starts: Mapping[str, int]) -> DataFrame:
@@ -151,14 +157,15 @@ def _load_records(
     ``tags`` lists every load, those without an accepted row too.  The running
     sums go over one row per load.
     """
-    accepted = S.accepted(prepared).select(
-        LOAD_NO,
-        F.lit(1).alias("orders"),
-        F.col("line_amount").isNotNull().cast("int").alias("order_items"),
-        F.col("invoice_reference").isNotNull().cast("int").alias("invoices"),
+    counted = S.accepted(prepared).groupBy(LOAD_NO).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("line_amount").alias("order_items"),
+        F.count("invoice_reference").alias("invoices"),
     )
-    parts = accepted.unionByName(new_suppliers.select(LOAD_NO, F.lit(1).alias("suppliers")), allowMissingColumns=True)
-    brought = parts.unionByName(tags, allowMissingColumns=True).groupBy(LOAD_NO).agg(
+    suppliers = new_suppliers.groupBy(LOAD_NO).agg(F.count(F.lit(1)).alias("suppliers"))
+    # Only sums of loads meet the tags: the largest text of a group is found by sorting.
+    parts = tags.unionByName(counted, allowMissingColumns=True).unionByName(suppliers, allowMissingColumns=True)
+    brought = parts.groupBy(LOAD_NO).agg(
         F.max("tag").alias("tag"), *[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in LINKED_TABLES]
     )
     so_far = Window.orderBy(LOAD_NO).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -23,41 +23,54 @@ ORDER_VALUES = ("supplier_name", "clean_order_ref", "order_day", "order_total",
 
 
 def _digest(columns: tuple[str, ...]) -> Column:
-    """Equal for equal values, NULLs included: JSON leaves NULL fields out."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    """16 bytes that are equal for equal values, NULLs included: each value follows its length."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.md5(F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])))
 
 
-def purchase_order_tables(staging: DataFrame) -> dict[str, DataFrame]:
-    """Suppliers, orders, items, invoices, rejects, errors, and which staging rows each order took (``order_rows``)."""
-    prepared = L.clean(staging)
-    accepted = S.accepted(prepared)
-    firsts = accepted.groupBy(_digest(STAGING_CONTENT_COLUMNS).alias("content")).agg(F.min("row_id").alias("row_id"))
-    once = lookup(accepted, firsts.select("row_id"), "row_id", "left_semi", unique_facts=True)
-    rows = materialize(once.withColumn("purchase_order", _digest(ORDER_VALUES)), "lines-sent-once")
+def _line_ids(accepted: DataFrame) -> DataFrame:
+    """Order, item and invoice ids of every row that was not sent before, by ``row_id``.
 
-    heads = materialize(rows.groupBy("purchase_order").agg(F.min("row_id").alias("head")), "purchase-orders")
-    lines = materialize(lookup(rows, heads, "purchase_order", salt_by="row_id"), "purchase-order-lines")
+    Only digests and ids are shuffled and stored here, never the rows' texts.
+    """
+    # Equal content means equal values, so the other columns split no group.
+    of_content = ["content", "purchase_order", "has_item", "has_invoice"]
+    values = accepted.select(
+        "row_id", "content", "purchase_order",
+        F.col("line_amount").isNotNull().alias("has_item"), F.col("invoice_reference").isNotNull().alias("has_invoice"),
+    )
+    once = materialize(values.groupBy(*of_content).agg(F.min("row_id").alias("row_id")).drop("content"), "lines-sent-once")
+    heads = once.groupBy("purchase_order").agg(F.min("row_id").alias("head"))
+    lines = lookup(once, heads, "purchase_order", salt_by="row_id").drop("purchase_order")
     ids = {
         "own_order_id": (F.col("row_id") == F.col("head"), 1),
-        "item_id": (F.col("line_amount").isNotNull(), 1),
-        "invoice_id": (F.col("invoice_reference").isNotNull(), 1),
+        "item_id": (F.col("has_item"), 1),
+        "invoice_id": (F.col("has_invoice"), 1),
     }
-    numbered = materialize(number_along(lines, ["row_id"], ids), "numbered-lines")
+    numbered = number_along(materialize(lines, "purchase-order-lines"), ["row_id"], ids).drop("has_item", "has_invoice")
+    numbered = materialize(numbered, "numbered-lines")
     order_ids = numbered.where(F.col("own_order_id").isNotNull()).select("head", F.col("own_order_id").alias("order_id"))
+    return lookup(numbered, order_ids, "head", salt_by="row_id").drop("head")
 
-    suppliers = materialize(SUP.first_seen_suppliers(rows), "suppliers")
-    named = lookup(numbered, suppliers.select("supplier_name", "supplier_id"), "supplier_name", salt_by="row_id")
-    keyed = materialize(lookup(named, order_ids, "head", salt_by="row_id"), "keyed-lines")
-    # A load's table builders rename cleaned columns; the raw ones of the same name must go first.
-    values = keyed.drop("order_ref", "order_date", "order_total_amount", "invoice_date", "invoice_amount")
+
+def purchase_order_tables(staging: DataFrame) -> dict[str, DataFrame]:
+    """Suppliers, orders, items, invoices, rejects, errors, and which staging rows each order took (``order_rows``)."""
+    prepared = L.clean(staging, content=_digest(STAGING_CONTENT_COLUMNS), purchase_order=_digest(ORDER_VALUES))
+    accepted = S.accepted(prepared)
+    # A supplier's first row was never sent before, so re-sent rows change no supplier.
+    suppliers = materialize(SUP.first_seen_suppliers(accepted), "suppliers")
+    rows = accepted.drop("content", "purchase_order", S.REASONS, S.FAILURES, *SUP.ATTRIBUTES, *SUP.RAW_ATTRIBUTES)
+    values = materialize(rows.join(_line_ids(accepted), "row_id"), "keyed-lines")
+    orders = values.where(F.col("own_order_id").isNotNull())
+    named = lookup(orders, suppliers.select("supplier_name", "supplier_id"), "supplier_name", salt_by="row_id")
     return {
         "suppliers": conform_table(suppliers, "suppliers"),
-        "orders": L.load_orders(values.where(F.col("own_order_id").isNotNull())),
+        "orders": L.load_orders(named),
         "order_items": L.load_order_items(values),
         "invoices": L.load_invoices(values),
         "rejects": conform_table(S.staging_rejects(prepared), "rejects"),
         "errors": conform_table(S.conversion_errors(prepared), "errors"),
-        "order_rows": conform_table(keyed, "order_rows"),
+        "order_rows": conform_table(values, "order_rows"),
     }
 
 

@@ -14,7 +14,10 @@ from ordermill.operators import staging as S
 from ordermill.operators import supplier_upkeep as UP
 from ordermill.operators.suppliers import ATTRIBUTES, RAW_ATTRIBUTES
 from ordermill.plans import jobs
+from ordermill.plans import load as L
+from ordermill.plans import purchase_order_load as POL
 from ordermill.schema import STAGING_CONTENT_COLUMNS, SUPPLIERS
+from ordermill.session import materialize
 from ordermill.sources.table_set import TableSet
 from ordermill.sources.tables import Tables, read_staging, read_table, read_tables
 from rows import staging
@@ -207,3 +210,26 @@ def test_tables_published_together_replace_the_last_version(spark, tmp_path):
     with pytest.raises(Exception, match="is not true"):
         tables.publish({"a": spark.range(3), "b": broken.selectExpr("cast(id AS string) AS id")})
     assert (tables.read("a").count(), tables.read("b").count()) == (2, 2)
+
+
+def test_a_purchase_order_load_stores_texts_only_twice(spark, sf0001, monkeypatch):
+    """Once cleaned and once with their ids; deciding which lines belong together moves digests."""
+    stored = []
+
+    def watched(df, purpose):
+        stored.append("order_description" in df.columns)
+        return materialize(df, purpose)
+
+    for module in (L, POL):
+        monkeypatch.setattr(module, "materialize", watched)
+    POL.purchase_order_tables(read_staging(spark, sf0001))
+    assert sum(stored) == 2
+
+
+def test_lines_sent_again_and_lines_that_differ_in_a_missing_value(spark):
+    line = dict(supplier_name="Bolt Co", order_ref="PO1", order_date="06-07-2024", order_line_amount="5")
+    rows = [dict(line, row_id=1, order_status="a"), dict(line, row_id=2, order_status="a"), dict(line, row_id=3)]
+    rows += [dict(line, row_id=4, order_description="a"), dict(line, row_id=5, invoice_reference="a")]
+    tables = POL.purchase_order_tables(staging(spark, rows))
+    assert {(r["row_id"], r["order_id"]) for r in tables["order_rows"].collect()} == {(1, 1), (3, 2), (4, 2), (5, 2)}
+    assert [r["order_id"] for r in tables["invoices"].collect()] == [2]

@@ -6,6 +6,7 @@ from decimal import Decimal
 from ordermill.operators import quality as Q
 from ordermill.operators import staging as S
 from ordermill.operators import suppliers as SUP
+from ordermill.plans import load as L
 from ordermill.schema import INVOICES, ORDER_ITEMS, ORDERS, SUPPLIERS
 from ordermill.sources.tables import Tables
 from rows import staging
@@ -60,3 +61,15 @@ def test_rejects_list_every_rule_sorted(spark):
     assert rejects[0]["reasons"] == [
         "invoice_description too long", "order_date is null", "order_ref is null", "order_status too long", "supplier_name too long",
     ]
+
+
+def test_a_load_keeps_failed_conversions_but_not_the_texts_it_converted(spark):
+    # Made-up rows: every kind of value fails once.
+    bad = dict(order_ref="9" * 30, order_date="soon", order_total_amount="1.2.3", order_line_amount=".", invoice_amount="1..2")
+    rows = [dict(bad, row_id=1, invoice_reference="I1", invoice_date="later"), dict(row_id=2, order_ref="PO1", order_date="06-07-2024")]
+    raw = staging(spark, rows)
+    cleaned = L.clean(raw)
+    assert not set(bad) & set(cleaned.columns)
+    found = sorted(tuple(r) for r in S.conversion_errors(cleaned).collect())
+    assert len(found) == 6
+    assert found == sorted(tuple(r) for r in S.conversion_errors(raw).collect())
