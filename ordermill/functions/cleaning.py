@@ -39,10 +39,10 @@ AMOUNT_SQL = "try_cast(regexp_replace({x}, '[^0-9.]', '') AS DECIMAL(28,6))"
 
 # English month names and their three-letter abbreviations, lower case.
 MONTH_NUMBERS_SQL = (
-    "map('jan', 1, 'feb', 2, 'mar', 3, 'apr', 4, 'may', 5, 'jun', 6,"
-    " 'jul', 7, 'aug', 8, 'sep', 9, 'oct', 10, 'nov', 11, 'dec', 12,"
-    " 'january', 1, 'february', 2, 'march', 3, 'april', 4, 'june', 6,"
-    " 'july', 7, 'august', 8, 'september', 9, 'october', 10, 'november', 11, 'december', 12)"
+    "map('jan', '1', 'feb', '2', 'mar', '3', 'apr', '4', 'may', '5', 'jun', '6',"
+    " 'jul', '7', 'aug', '8', 'sep', '9', 'oct', '10', 'nov', '11', 'dec', '12',"
+    " 'january', '1', 'february', '2', 'march', '3', 'april', '4', 'june', '6',"
+    " 'july', '7', 'august', '8', 'september', '9', 'october', '10', 'november', '11', 'december', '12')"
 )
 
 # Field separators of a date: '-', '/', '.' or a single space, all read as '-'.
@@ -51,23 +51,24 @@ _DASHED = "translate(trim({x}), '/. ', '---')"
 # The accepted shapes once separators are dashes: day-month-year with a
 # numeric or named month, or year-month-day.  Day and month have one or two
 # digits and the year exactly four.
-DATE_SHAPE = "^([0-9]{1,2}-([0-9]{1,2}|[A-Za-z]+)-[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})$"
+DAY_FIRST = "^[0-9]{1,2}-([0-9]{1,2}|[A-Za-z]+)-[0-9]{4}$"
+YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"
 
 
 def _part(n: int) -> str:
     return f"split_part({_DASHED}, '-', {n})"
 
 
-# Day before month.  Year-first text is already year-month-day; otherwise the
-# parts are reordered and a month name becomes its number.  The strict parser
-# rejects impossible calendar dates (31-02-2024).  Only one regular expression
-# runs per value; the rest is plain string work.
+# Day before month: the parts are reordered and a month name becomes its
+# number.  Year-first text is already year-month-day.  The cast refuses
+# impossible calendar dates (31-02-2024).  Every part is cut out as few times
+# as possible, since Java no longer compiles the code of a very large step.
 PARSE_DATE_SQL = (
-    f"CASE WHEN regexp_like({_DASHED}, '{DATE_SHAPE}') THEN try_to_date("
-    f"CASE WHEN length({_part(1)}) = 4 THEN {_DASHED}"
-    f" ELSE concat({_part(3)}, '-',"
-    f" coalesce(CAST(try_element_at({MONTH_NUMBERS_SQL}, lower({_part(2)})) AS STRING), {_part(2)}),"
-    f" '-', {_part(1)}) END, 'yyyy-M-d') END"
+    f"CASE WHEN regexp_like({_DASHED}, '{DAY_FIRST}') THEN try_cast(concat("
+    f"right(trim({{x}}), 4), '-',"
+    f" coalesce(try_element_at({MONTH_NUMBERS_SQL}, lower({_part(2)})), {_part(2)}),"
+    f" '-', {_part(1)}) AS DATE)"
+    f" WHEN regexp_like({_DASHED}, '{YEAR_FIRST}') THEN try_cast({_DASHED} AS DATE) END"
 )
 
 # Street address: only when the text starts with three non-empty comma parts;
@@ -76,8 +77,8 @@ ADDRESS_SQL = (
     "nullif(translate(trim(regexp_extract({x}, '^([^,]+,[^,]+,[^,]+)', 1)), '-,', ''), '')"
 )
 # Town and country: the 4th and 5th non-empty comma parts, trimmed.
-TOWN_SQL = "nullif(trim(try_element_at(regexp_extract_all({x}, '[^,]+', 0), 4)), '')"
-COUNTRY_SQL = "nullif(trim(try_element_at(regexp_extract_all({x}, '[^,]+', 0), 5)), '')"
+TOWN_SQL = "nullif(trim(regexp_extract({x}, '^,*(?:[^,]+,+){3}([^,]+)', 1)), '')"
+COUNTRY_SQL = "nullif(trim(regexp_extract({x}, '^,*(?:[^,]+,+){4}([^,]+)', 1)), '')"
 
 # Phone numbers: leftmost 3-4 and 4-4 digit patterns, unanchored.
 PHONE_3_4_SQL = "regexp_substr({x}, '[0-9]{3}-[0-9]{4}')"

@@ -50,7 +50,7 @@ def test_amount_malformed(spark, text, malformed):
      ("06.07.2024", dt.date(2024, 7, 6)), ("2024-07-06", dt.date(2024, 7, 6)), ("  2024/7/6 ", dt.date(2024, 7, 6)),
      ("31-02-2024", None), ("06-07-24", None), ("O6-07-2024", None), ("unknown", None), ("", None), (None, None),
      ("06  07 2024", None), ("2024-jul-06", None), ("29-02-2024", dt.date(2024, 2, 29)), ("29-02-2023", None),
-     ("06-sept-2024", None), ("6-07-02024", None)],
+     ("06-sept-2024", None), ("6-07-02024", None), ("2024-07-06\n", None), ("06-07-2024\n", None)],
 )
 def test_parse_date(spark, text, expected):
     assert one(spark, C.parse_date("x"), text) == expected
@@ -138,3 +138,12 @@ def test_amount_with_a_line_feed_is_no_plain_number(spark):
     register_sql_functions(spark)
     row = spark.sql("SELECT format_total_amount(concat('100', chr(10))) AS a, format_total_amount('100') AS b").first()
     assert tuple(row) == (None, "100.00")
+
+
+@pytest.mark.parametrize(
+    "text, town, country",
+    [("1 A St, Unit 2, B, Town, Land", "Town", "Land"), (",,1,,2,3,, Town ,,Land,x", "Town", "Land"), ("1,2,3,4", "4", None),
+     ("1,2,3, ,5", None, "5"), ("1,2,3", None, None), ("", None, None), (None, None, None)],
+)
+def test_town_and_country(spark, text, town, country):
+    assert (one(spark, C.town("x"), text), one(spark, C.country("x"), text)) == (town, country)
