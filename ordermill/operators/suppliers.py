@@ -82,6 +82,12 @@ def first_seen_suppliers(accepted: DataFrame) -> DataFrame:
     return number_suppliers(candidates(accepted))
 
 
+def first_seen_ids(accepted: DataFrame) -> DataFrame:
+    """Names and ids of the suppliers of a fresh load, from names and row ids alone."""
+    firsts = materialize(first_rows(accepted.select("supplier_name", "row_id")), "new-suppliers")
+    return number_along(firsts, ["row_id"], {"supplier_id": (None, 1)}).select("supplier_name", "supplier_id")
+
+
 def known_names(used: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The used names that known suppliers hold, with the id of each.
 

@@ -205,15 +205,15 @@ def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_orders(L.numbered_rows(read_staging(spark, folder)))
+    return L.load_orders(L.numbered_rows(read_staging(spark, folder), "orders"))
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_order_items(L.numbered_rows(read_staging(spark, folder)))
+    return L.load_order_items(L.numbered_rows(read_staging(spark, folder), "order_items"))
 
 
 def load_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return L.load_invoices(L.numbered_rows(read_staging(spark, folder)))
+    return L.load_invoices(L.numbered_rows(read_staging(spark, folder), "invoices"))
 
 
 # ---------------------------------------------------------------- joins and aggregates

@@ -23,7 +23,7 @@ row, each appending to the tables left by those before it, in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +39,16 @@ from ordermill.sources.store import LOAD_NO
 from ordermill.sources.tables import Tables
 
 
+# Values of the cleaned rows that each table takes, apart from ids.
+TABLE_VALUES = {
+    "orders": ("clean_order_ref", "order_day", "order_total", "order_description", "order_status"),
+    "order_items": ("order_description", "line_amount"),
+    "invoices": (
+        "invoice_reference", "invoice_day", "invoice_status", "invoice_hold_reason", "invoice_value", "invoice_description",
+    ),
+}
+
+
 class RejectedRowsError(ValueError):
     """A load without quarantine met an invalid staging row."""
 
@@ -96,37 +106,29 @@ def clean(staging: DataFrame, **digests: Column) -> DataFrame:
     return materialize(listed.drop(*S.CONVERTED), "prepared-staging")
 
 
-def _keyed_rows(accepted: DataFrame, names: DataFrame, order_by: list[str], starts: Mapping[str, int]) -> DataFrame:
-    """Accepted rows with the ids of their supplier, order, item and invoice, written once."""
-    rows = accepted.select(
-        *order_by,
-        "supplier_name",
-        "clean_order_ref",
-        "order_day",
-        "order_total",
-        "order_description",
-        "order_status",
-        "line_amount",
-        "invoice_reference",
-        "invoice_day",
-        "invoice_status",
-        "invoice_hold_reason",
-        "invoice_value",
-        "invoice_description",
-    )
-    ids = {
-        "order_id": (None, starts["orders"]),
-        "item_id": (F.col("line_amount").isNotNull(), starts["order_items"]),
-        "invoice_id": (F.col("invoice_reference").isNotNull(), starts["invoices"]),
-    }
-    return materialize(lookup(number_along(rows, order_by, ids), names, "supplier_name", salt_by="row_id"), "keyed-rows")
+def _keyed_rows(
+    accepted: DataFrame,
+    names: DataFrame,
+    order_by: list[str],
+    starts: Mapping[str, int],
+    tables: Sequence[str] = tuple(TABLE_VALUES),
+) -> DataFrame:
+    """Accepted rows with the ids of their supplier and order, and the ids and values that ``tables`` take."""
+    values = dict.fromkeys(value for table in tables for value in TABLE_VALUES[table])
+    met = {"orders": None, "order_items": F.col("line_amount").isNotNull(), "invoices": F.col("invoice_reference").isNotNull()}
+    ids = {PRIMARY_KEYS[t]: (condition, starts[t]) for t, condition in met.items() if t == "orders" or t in tables}
+    rows = accepted.select(*order_by, "supplier_name", *values)
+    return lookup(number_along(rows, order_by, ids), names, "supplier_name", salt_by="row_id")
+
 
+def numbered_rows(staging: DataFrame, table: str) -> DataFrame:
+    """Accepted rows of a fresh load with their ids and the values of one table, from which that table is built.
 
-def numbered_rows(staging: DataFrame) -> DataFrame:
-    """Accepted rows of a fresh load with all their ids, from which each table is built."""
-    accepted = S.accepted(clean(staging))
-    names = SUP.first_seen_suppliers(accepted).select("supplier_name", "supplier_id")
-    return _keyed_rows(accepted, names, ["row_id"], dict.fromkeys(LINKED_TABLES, 1))
+    Only what the table needs is kept of the cleaned rows.
+    """
+    kept = dict.fromkeys(["row_id", "supplier_name", *TABLE_VALUES[table], S.REASONS])
+    accepted = S.accepted(materialize(S.prepare(staging).select(*kept), "prepared-staging"))
+    return _keyed_rows(accepted, SUP.first_seen_ids(accepted), ["row_id"], dict.fromkeys(LINKED_TABLES, 1), [table])
 
 
 def load_orders(keyed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -208,7 +210,7 @@ def number(
         names = names.unionByName(known)
     if LOAD_NO not in order_by:
         new_suppliers = new_suppliers.withColumn(LOAD_NO, F.lit(1))
-    keyed = _keyed_rows(accepted, names, order_by, starts)
+    keyed = materialize(_keyed_rows(accepted, names, order_by, starts), "keyed-rows")
     if LOAD_NO not in order_by:
         keyed = keyed.withColumn(LOAD_NO, F.lit(1))
 
