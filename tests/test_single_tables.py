@@ -9,6 +9,7 @@ from ordermill.sources.tables import read_staging
 # Columns that one table needs of the cleaned rows, besides those every table needs.
 NEEDED = {
     "orders": {"clean_order_ref", "order_day", "order_total", "order_description", "order_status"},
+    "order_items": {"order_description", "line_amount"},
 }
 
 
