@@ -10,6 +10,9 @@ from ordermill.sources.tables import read_staging
 NEEDED = {
     "orders": {"clean_order_ref", "order_day", "order_total", "order_description", "order_status"},
     "order_items": {"order_description", "line_amount"},
+    "invoices": {
+        "invoice_reference", "invoice_day", "invoice_status", "invoice_hold_reason", "invoice_value", "invoice_description",
+    },
 }
 
 
