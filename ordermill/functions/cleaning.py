@@ -55,9 +55,9 @@ DAY_FIRST = "^[0-9]{1,2}-([0-9]{1,2}|[A-Za-z]+)-[0-9]{4}$"
 YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z"
 
 
-def _part(n: int) -> str:
-    return f"split_part({_DASHED}, '-', {n})"
-
+# Day and month of day-first text, cut out of the bytes without splitting the text into a list.
+_DAY = f"substring_index({_DASHED}, '-', 1)"
+_MONTH = f"substring_index(substring_index({_DASHED}, '-', 2), '-', -1)"
 
 # Day before month: the parts are reordered and a month name becomes its
 # number.  Year-first text is already year-month-day.  The cast refuses
@@ -66,8 +66,8 @@ def _part(n: int) -> str:
 PARSE_DATE_SQL = (
     f"CASE WHEN regexp_like({_DASHED}, '{DAY_FIRST}') THEN try_cast(concat("
     f"right(trim({{x}}), 4), '-',"
-    f" coalesce(try_element_at({MONTH_NUMBERS_SQL}, lower({_part(2)})), {_part(2)}),"
-    f" '-', {_part(1)}) AS DATE)"
+    f" coalesce(try_element_at({MONTH_NUMBERS_SQL}, lower({_MONTH})), {_MONTH}),"
+    f" '-', {_DAY}) AS DATE)"
     f" WHEN regexp_like({_DASHED}, '{YEAR_FIRST}') THEN try_cast({_DASHED} AS DATE) END"
 )
 

@@ -20,6 +20,7 @@ from ordermill.schema import WIDTHS
 
 REASONS = "reasons"
 FAILURES = "failures"
+FAILURE_LIST = "array<struct<column_name:string,raw_value:string,message:string>>"
 # Landed texts that nothing reads once they are converted and their failures listed.
 CONVERTED = (
     "received_at", "source_file", "order_ref", "order_date", "order_total_amount", "order_line_amount", "supp_address",
@@ -131,14 +132,11 @@ def required_violations(prepared: DataFrame) -> DataFrame:
     return prepared.select("row_id", F.inline(F.array_compact(F.array(*found))))
 
 
-def _failure(column: str, what: str, condition: Column) -> Column:
-    return F.when(
-        condition,
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("raw_value"),
-            F.concat(F.lit(f"Invalid {what}: "), F.col(column)).alias("message"),
-        ),
+def _failure(column: str, what: str) -> Column:
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.col(column).alias("raw_value"),
+        F.concat(F.lit(f"Invalid {what}: "), F.col(column)).alias("message"),
     )
 
 
@@ -164,16 +162,17 @@ def failures(staging: DataFrame) -> Column:
         else C.date_unparsable("invoice_date")
     )
     names_invoice = F.coalesce(F.col("invoice_reference").isNotNull() & (F.col("invoice_reference") != ""), F.lit(False))
-    return F.array_compact(
-        F.array(
-            _failure("order_ref", "Order Reference", failed("order_reference", C.order_reference_overflows("order_ref"))),
-            _failure("order_total_amount", "Order Total Amount", failed("order_total", C.amount_malformed("order_total_amount"))),
-            _failure("order_line_amount", "Order Line Amount", failed("line_amount", C.amount_malformed("order_line_amount"))),
-            _failure("invoice_amount", "Invoice Amount", failed("invoice_value", C.amount_malformed("invoice_amount"))),
-            _failure("order_date", "Date Format", order_bad),
-            _failure("invoice_date", "Date Format", names_invoice & invoice_bad),
-        )
-    )
+    checks = [
+        (failed("order_reference", C.order_reference_overflows("order_ref")), _failure("order_ref", "Order Reference")),
+        (failed("order_total", C.amount_malformed("order_total_amount")), _failure("order_total_amount", "Order Total Amount")),
+        (failed("line_amount", C.amount_malformed("order_line_amount")), _failure("order_line_amount", "Order Line Amount")),
+        (failed("invoice_value", C.amount_malformed("invoice_amount")), _failure("invoice_amount", "Invoice Amount")),
+        (order_bad, _failure("order_date", "Date Format")),
+        (names_invoice & invoice_bad, _failure("invoice_date", "Date Format")),
+    ]
+    found = F.array_compact(F.array(*[F.when(condition, failure) for condition, failure in checks]))
+    # Most rows convert without a failure, and building their list costs more than testing for one.
+    return F.when(reduce(or_, [condition for condition, _ in checks]), found).otherwise(F.array().cast(FAILURE_LIST))
 
 
 def conversion_errors(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -227,8 +227,13 @@ class LoadStore:
         try:
             with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
                 record = pool.submit(self._draft, lines.unionByName(added, allowMissingColumns=True))
-                for future in [pool.submit(write, table, df) for table, df in outputs.items()]:
-                    future.result()
+                try:
+                    for future in [pool.submit(write, table, df) for table, df in outputs.items()]:
+                        future.result()
+                except BaseException:
+                    # Nobody will read this load, so tables not begun yet are left out.
+                    pool.shutdown(wait=False, cancel_futures=True)
+                    raise
                 return batch, record.result()
         finally:
             self._running.discard(batch)

@@ -38,6 +38,14 @@ def test_a_stopped_load_publishes_nothing(spark):
     assert (Path(store.root) / "orders").exists()
 
 
+def test_a_stopped_load_begins_no_further_tables(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.sources.store.PARALLEL_WRITES", 1)
+    store = LoadStore(spark, fresh("stop-early"))
+    M.stopped_load(store, staging(spark, GOLDEN), stop_after="suppliers")
+    assert (Path(store.root) / "suppliers").exists()
+    assert not (Path(store.root) / "order_rows").exists()
+
+
 def test_restart_equals_an_uninterrupted_load(spark):
     rows = staging(spark, GOLDEN)
     once = LoadStore(spark, fresh("once"))
