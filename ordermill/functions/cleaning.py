@@ -46,7 +46,8 @@ MONTH_NUMBERS_SQL = (
 )
 
 # Field separators of a date: '-', '/', '.' or a single space, all read as '-'.
-_DASHED = "translate(trim({x}), '/. ', '---')"
+# Three replacements cost less than one translate, which looks up every character.
+_DASHED = "replace(replace(replace(trim({x}), '/', '-'), '.', '-'), ' ', '-')"
 
 # The accepted shapes once separators are dashes: day-month-year with a
 # numeric or named month, or year-month-day.  Day and month have one or two

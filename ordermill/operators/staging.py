@@ -29,7 +29,8 @@ CONVERTED = (
 
 
 def _too_long(value: Column, width: int) -> Column:
-    return F.length(value) > width
+    # Text has no more characters than bytes, and only characters must be counted.
+    return (F.octet_length(value) > width) & (F.length(value) > width)
 
 
 def prepare(staging: DataFrame) -> DataFrame:

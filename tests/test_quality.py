@@ -73,3 +73,8 @@ def test_a_load_keeps_failed_conversions_but_not_the_texts_it_converted(spark):
     found = sorted(tuple(r) for r in S.conversion_errors(cleaned).collect())
     assert len(found) == 6
     assert found == sorted(tuple(r) for r in S.conversion_errors(raw).collect())
+
+
+def test_widths_count_characters_not_bytes(spark):
+    rows = [dict(row_id=n, supplier_name="é" * n, order_ref="1", order_date="2024-07-06") for n in (255, 256)]
+    assert [r["row_id"] for r in S.staging_rejects(S.prepare(staging(spark, rows))).collect()] == [256]
