@@ -359,6 +359,12 @@ def test_contained_items_equal_brute_force(spark):
     assert {(r["doc_id"], r["item_id"]): r["containment"] for r in decontamination.contained_items(*frames).collect()} == expected
 
 
+def test_shingle_filter_stays_short_in_plan_descriptions(spark):
+    shingles = spark.createDataFrame([(" ".join(prose(n, 5).split()),) for n in range(50)], "shingle string")
+    plan = spark.range(1).select(decontamination._filter_bytes(shingles))._jdf.queryExecution().analyzed().toString()
+    assert len(plan) < 500_000
+
+
 def test_every_pipeline_stage_takes_odd_and_no_rows(spark, corpus, nothing):
     assert near_duplicates.one_of_each(nothing).count() == near_duplicates.near_duplicates(nothing).count() == 0
     assert re.fullmatch("0", str(neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count()))
